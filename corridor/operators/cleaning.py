@@ -118,3 +118,53 @@ def freight_coverage(clean: DataFrame, rates: DataFrame) -> DataFrame:
 
 def load_and_clean(trade_flows: DataFrame, aliases: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return clean_flows(load_raw_flows(trade_flows), aliases, groups, rules)
+
+
+def _spellings(df: DataFrame, source: str) -> DataFrame:
+    """(source, raw_name, rows): occurrences of each name as exporter plus as importer."""
+    names = df.select(F.explode(F.array("exporter", "importer")).alias("raw_name")).where(
+        F.col("raw_name").isNotNull()
+    )
+    return names.groupBy("raw_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(source))
+
+
+def country_name_audit(
+    trade_flows: DataFrame,
+    tariff_lines: DataFrame,
+    freight_rates: DataFrame,
+    aliases: DataFrame,
+    groups: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Every raw country spelling per source with its harmonized name and where that name occurs.
+
+    Names are counted per source first, so everything after the first
+    aggregation works on a few hundred rows whatever the size of the inputs.
+    """
+    sources = (rules.flows_source, rules.tariffs_source, rules.freight_source)
+    counted = (
+        _spellings(trade_flows, rules.flows_source)
+        .unionByName(_spellings(tariff_lines, rules.tariffs_source))
+        .unionByName(_spellings(freight_rates, rules.freight_source))
+    )
+    mapping = aliases.select("source", F.col("alias").alias("raw_name"), F.col("name").alias("_alias_name")).dropDuplicates(
+        ["source", "raw_name"]
+    )
+    named = counted.join(F.broadcast(mapping), ["source", "raw_name"], "left").withColumn(
+        "harmonized", F.coalesce(F.col("_alias_name"), F.col("raw_name"))
+    )
+    named = is_member(named, groups, "raw_name", rules.excluded_group, "excluded")
+    present = named.select("source", "harmonized").distinct()
+    out = named
+    for s in sources:
+        flag = f"in_{s}"
+        names = present.where(F.col("source") == s).select(
+            F.col("harmonized").alias(f"_{flag}_name"), F.lit(True).alias(flag)
+        )
+        out = out.join(names, out["harmonized"] == F.col(f"_{flag}_name"), "left").withColumn(
+            flag, F.coalesce(F.col(flag), F.lit(False))
+        ).drop(f"_{flag}_name")
+    return out.select(
+        "source", "raw_name", "harmonized", F.col("rows").cast("bigint").alias("rows"),
+        "excluded", "in_flows", "in_tariffs", "in_freight",
+    )

@@ -1,17 +1,24 @@
 """Written stage tables, keyed by what they were computed from.
 
-Harmonized and final flows feed most queries. Rather than recomputing them
-inside every query plan, they are written once as Parquet tables partitioned
-by year, in the shared checkpoint folder, and read back. A table is only
-reused when it was completed from the same input files (path, size and
-modification time), the same rules and the same library code; each completed
-stage records that in a small marker written after its data.
+Harmonized flows, final flows and scores feed most queries. Rather than
+recomputing them inside every query plan, each is written once as a Parquet
+table partitioned by year, in the shared checkpoint folder, and read back.
+That also cuts the lineage between stages: a lost executor only costs the
+tasks of the stage that is running.
+
+A folder of stage tables belongs to one set of input files (path, size and
+modification time), one set of rules and one version of the library code.
+Each stage records its completion in a small marker written after its data.
+A marker holds a token that names the completed run of the stage and the
+token of the stage it was computed from, so that redoing an earlier stage
+makes every later one stale.
 """
 
 from __future__ import annotations
 
 import hashlib
 import pathlib
+import uuid
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +28,8 @@ from pyspark.sql.utils import AnalysisException
 from corridor.config import Rules
 from corridor.session import checkpoint_root
 
+MARKER_SCHEMA = "stage string, token string, upstream string, detail string"
+
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
@@ -36,8 +45,8 @@ def code_version() -> str:
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the input files' paths, sizes and modification times.
 
-    The listing is aggregated by Spark (the file contents are not read), so
-    only one row reaches the driver however many files the inputs hold.
+    The listing is aggregated by Spark (file contents are not read), so only
+    one row reaches the driver however many files the inputs hold.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -52,6 +61,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1(f"{row['n']}:{row['x']}".encode()).hexdigest()[:16]
 
 
+def new_token() -> str:
+    return uuid.uuid4().hex[:16]
+
+
 class StageStore:
     """Stage tables and their completion markers under one folder."""
 
@@ -60,11 +73,12 @@ class StageStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, inputs: list[str], rules: Rules) -> "StageStore":
+    def for_inputs(cls, spark: SparkSession, inputs: list[str], rules: Rules, root: str | None = None) -> "StageStore":
         digest = hashlib.sha1(
             f"{input_fingerprint(spark, inputs)}|{rules!r}|{code_version()}".encode()
         ).hexdigest()[:16]
-        return cls(spark, f"{checkpoint_root(spark)}/corridor-store/{digest}")
+        base = (root or f"{checkpoint_root(spark)}/corridor-store").rstrip("/")
+        return cls(spark, f"{base}/{digest}")
 
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"
@@ -72,18 +86,28 @@ class StageStore:
     def _marker(self, stage: str) -> str:
         return f"{self.root}/_stages/{stage}"
 
-    def token(self, stage: str) -> str | None:
-        """Token recorded when ``stage`` last completed, or None."""
+    def marker(self, stage: str) -> dict | None:
+        """The marker of ``stage``'s last completion, or None if it never completed."""
         try:
-            rows = self.spark.read.schema("stage string, token string").json(self._marker(stage)).collect()
+            rows = self.spark.read.schema(MARKER_SCHEMA).json(self._marker(stage)).collect()
         except AnalysisException:
             return None
-        return rows[0]["token"] if rows else None
+        return rows[0].asDict() if rows else None
 
-    def mark(self, stage: str, token: str) -> None:
-        """Record ``stage`` as complete; written only after the stage's data."""
-        marker = self.spark.createDataFrame([(stage, token)], "stage string, token string")
+    def mark(self, stage: str, upstream: str = "", detail: str = "") -> str:
+        """Record ``stage`` as complete and return its new token.
+
+        Called only after the stage's data is written, so a run stopped
+        mid-stage leaves the previous marker (or none) and the stage is redone.
+        """
+        token = new_token()
+        marker = self.spark.createDataFrame([(stage, token, upstream, detail)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
+        return token
+
+    def invalidate(self, stage: str) -> None:
+        """Mark ``stage`` as not complete, by overwriting its marker with an empty one."""
+        self.spark.createDataFrame([], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(self._marker(stage))
 
     def read(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage))
