@@ -379,6 +379,25 @@ def level_score_comparison(spark: SparkSession, base: str) -> DataFrame:
     return reports.level_score_comparison(_scores(spark, base))
 
 
+
+
+# ------------------------------------------------------------------- streaming
+
+
+def stream_quarantine_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected raw flows, judged as the deliveries stream in, from the quarantine sink."""
+    from corridor.streaming.deliveries import stream_quarantine_flows as run_stream
+
+    return run_stream(spark, base, staged_run(spark, base).store.path("stream_quarantine"))
+
+
+def stream_harmonize_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Harmonized flows built from the deliveries as they stream in, one closed year at a time."""
+    from corridor.streaming.deliveries import stream_harmonize_batches as run_stream
+
+    return run_stream(spark, base, staged_run(spark, base).store.path("stream_harmonize"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "DEFAULT_RULES", "with_iso3", "bk", "cleaning", "imports", "markets",
     "reports", "scoring", "tariffs", "valuation", "TradePipeline", "QUARANTINE", "StagedRun", "staged_run",
