@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
@@ -64,16 +64,39 @@ def add_world_totals(valued: DataFrame) -> DataFrame:
     """Add the ten totals: sums of fob and kg per exporter-product, importer-product,
     exporter, importer and lane, each per year, duplicates included.
 
-    Each total is a grouped aggregation joined back on its keys. The aggregates
-    are small next to the flows; adaptive execution broadcasts those under its
-    threshold at run time and splits hot keys of the others.
+    The two product-level totals are windows: a partition holds the flows of
+    one country and product in a year, whose number is bounded by the number
+    of trading partners. The country-level totals cannot be windows, as one
+    exporter may hold a large share of all rows; they come from one
+    aggregation per lane and year (combined map-side), whose size is bounded
+    by the number of countries squared times the years, and are broadcast
+    back to the flows.
     """
-    out = valued
-    for name, keys in WORLD_TOTALS:
-        totals = valued.groupBy(*keys).agg(
-            F.sum("fob").alias(name.format(m="value")), F.sum("kg").alias(name.format(m="kg"))
-        )
-        out = out.join(totals, list(keys), "left")
+    lanes = valued.groupBy("exporter", "importer", "year").agg(
+        F.sum("fob").alias("exp_totalvalue_toimp"), F.sum("kg").alias("exp_totalkg_toimp")
+    )
+    exporters = lanes.groupBy("exporter", "year").agg(
+        F.sum("exp_totalvalue_toimp").alias("exp_totalvalue_toworld"),
+        F.sum("exp_totalkg_toimp").alias("exp_totalkg_toworld"),
+    )
+    importers = lanes.groupBy("importer", "year").agg(
+        F.sum("exp_totalvalue_toimp").alias("imp_totalvalue_fromworld"),
+        F.sum("exp_totalkg_toimp").alias("imp_totalkg_fromworld"),
+    )
+    exp_product = Window.partitionBy("exporter", "year", "hs6")
+    imp_product = Window.partitionBy("importer", "year", "hs6")
+    out = valued.select(
+        *VALUED_COLUMNS,
+        F.sum("fob").over(exp_product).alias("exp_prodvalue_toworld"),
+        F.sum("kg").over(exp_product).alias("exp_prodkg_toworld"),
+        F.sum("fob").over(imp_product).alias("imp_prodvalue_fromworld"),
+        F.sum("kg").over(imp_product).alias("imp_prodkg_fromworld"),
+    )
+    out = (
+        out.join(F.broadcast(exporters), ["exporter", "year"], "left")
+        .join(F.broadcast(importers), ["importer", "year"], "left")
+        .join(F.broadcast(lanes), ["exporter", "importer", "year"], "left")
+    )
     return out.select(*HARMONIZED_COLUMNS)
 
 

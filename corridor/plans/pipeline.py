@@ -10,6 +10,7 @@ how the batch jobs cut the lineage between stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,25 +35,40 @@ LEVEL_SCORE_COLUMNS = [
 ]
 
 
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 class TradePipeline:
+    """Intermediate tables of one run, each built on first use.
+
+    ``keep`` is applied to the intermediates that several scoring branches
+    share (basket, basket flows, unit values, materiality and the legs of
+    the pairs). By default it does nothing and a query stays one lazy plan;
+    the batch jobs pass a reliable checkpoint, so each shared table is
+    computed once and its lineage cut before the many branches that read it.
+    """
+
     def __init__(
         self,
         tables: TradeTables,
         rules: Rules = DEFAULT_RULES,
         harmonized: DataFrame | None = None,
         final: DataFrame | None = None,
+        keep: Callable[[DataFrame], DataFrame] = _as_is,
     ):
         self.tables = tables
         self.rules = rules
         self._harmonized = harmonized
         self._final = final
+        self.keep = keep
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES) -> "TradePipeline":
         return cls(TradeTables.from_folder(spark, base), rules)
 
     def with_rules(self, rules: Rules) -> "TradePipeline":
-        return TradePipeline(self.tables, rules, self._harmonized, self._final)
+        return TradePipeline(self.tables, rules, self._harmonized, self._final, self.keep)
 
     # ------------------------------------------------------------------ harmonize
     @cached_property
@@ -131,11 +147,11 @@ class TradePipeline:
 
     @cached_property
     def basket(self) -> DataFrame:
-        return bk.export_basket(self.heading_totals, self.rules)
+        return self.keep(bk.export_basket(self.heading_totals, self.rules))
 
     @cached_property
     def basket_flows(self) -> DataFrame:
-        return bk.basket_flows(self.final, self.basket)
+        return self.keep(bk.basket_flows(self.final, self.basket))
 
     @cached_property
     def product_descriptions(self) -> DataFrame:
@@ -143,7 +159,7 @@ class TradePipeline:
 
     @cached_property
     def hs6_unit_values(self) -> DataFrame:
-        return scoring.hs6_unit_values(self.basket_flows)
+        return self.keep(scoring.hs6_unit_values(self.basket_flows))
 
     @cached_property
     def heading_effective_tariff(self) -> DataFrame:
@@ -154,7 +170,7 @@ class TradePipeline:
         # The rollup only reads basket flows: rolling up all flows and then
         # keeping basket headings gives the same rows, at a higher cost.
         rollup = scoring.heading_effective_tariff(self.basket_flows.drop("hs4", "cif"))
-        return scoring.heading_unit_values(rollup, self.basket)
+        return self.keep(scoring.heading_unit_values(rollup, self.basket))
 
     @cached_property
     def lane_heading_totals(self) -> DataFrame:
@@ -166,19 +182,21 @@ class TradePipeline:
 
     @cached_property
     def materiality(self) -> DataFrame:
-        return scoring.incumbent_materiality(self.lane_heading_totals, self.market_thresholds)
+        return self.keep(scoring.incumbent_materiality(self.lane_heading_totals, self.market_thresholds))
 
     @cached_property
     def hs6_legs(self) -> scoring.Legs:
-        return scoring.build_legs(
+        legs = scoring.build_legs(
             self.hs6_unit_values, "hs6", self.tables.country_groups, self.materiality, self.rules, union_zero=True
         )
+        return scoring.Legs(legs.product, self.keep(legs.routes), self.keep(legs.sales))
 
     @cached_property
     def hs4_legs(self) -> scoring.Legs:
-        return scoring.build_legs(
+        legs = scoring.build_legs(
             self.heading_unit_values, "hs4", self.tables.country_groups, self.materiality, self.rules, union_zero=False
         )
+        return scoring.Legs(legs.product, self.keep(legs.routes), self.keep(legs.sales))
 
     @cached_property
     def diversion_candidates_hs6(self) -> DataFrame:

@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from corridor.config import DEFAULT_RULES, Rules
 from corridor.plans.pipeline import SCORE_COLUMNS, TradePipeline
 from corridor.plans.store import StageStore
+from corridor.session import reliable_checkpoint
 from corridor.sources.schemas import INPUT_SCHEMAS
 from corridor.sources.tables import TradeTables, table_path
-from corridor.sources.writers import read_partitioned, replace_partitions
+from corridor.sources.writers import read_partitioned, replace_partitions, replace_table
 from corridor.operators.tariffs import FINAL_COLUMNS
-from corridor.operators.valuation import HARMONIZED_COLUMNS
+from corridor.operators.valuation import HARMONIZED_COLUMNS, VALUED_COLUMNS, add_world_totals
 
+VALUED = "valued"
 HARMONIZED = "harmonized"
 FINAL = "final"
 SCORES = "scores"
@@ -69,7 +71,7 @@ class StagedRun:
 
     # ----------------------------------------------------------------- helpers
     def _pipeline(self, harmonized: DataFrame | None = None, final: DataFrame | None = None) -> TradePipeline:
-        return TradePipeline(self.tables, self.rules, harmonized=harmonized, final=final)
+        return TradePipeline(self.tables, self.rules, harmonized=harmonized, final=final, keep=reliable_checkpoint)
 
     def _read(self, stage: str, columns: list[str]) -> DataFrame:
         return read_partitioned(self.spark, self.store.path(stage), columns)
@@ -88,8 +90,13 @@ class StagedRun:
         m = self._current(HARMONIZED)
         if m is not None:
             return m["token"]
-        df = self._pipeline().harmonized.select(*HARMONIZED_COLUMNS)
-        replace_partitions(df, self.store.path(HARMONIZED), self.rules.years)
+        # Valued flows are written first: the totals read them twice (the
+        # flows themselves and their lane aggregate), and reading a written
+        # table twice is cheaper than running the joins of valuation twice.
+        valued = self._pipeline().valued_flows.select(*VALUED_COLUMNS)
+        replace_table(valued, self.store.path(VALUED))
+        df = add_world_totals(self._read(VALUED, VALUED_COLUMNS)).select(*HARMONIZED_COLUMNS)
+        replace_table(df, self.store.path(HARMONIZED))
         return self.store.mark(HARMONIZED, detail=_years_text(self.rules.years))
 
     def final_token(self) -> str:
@@ -99,7 +106,7 @@ class StagedRun:
             return m["token"]
         harmonized = self._read(HARMONIZED, HARMONIZED_COLUMNS)
         df = self._pipeline(harmonized=harmonized).final.select(*FINAL_COLUMNS)
-        replace_partitions(df, self.store.path(FINAL), self.rules.years)
+        replace_table(df, self.store.path(FINAL))
         return self.store.mark(FINAL, upstream=upstream, detail=_years_text(self.rules.years))
 
     def scores_token(self) -> str:
@@ -107,21 +114,25 @@ class StagedRun:
         m = self._current(SCORES, upstream)
         if m is not None and m.get("detail") == _years_text(self.rules.years):
             return m["token"]
-        self.write_scores(self.rules.years)
+        self.write_scores(self.rules.years, whole=True)
         return self.store.mark(SCORES, upstream=upstream, detail=_years_text(self.rules.years))
 
-    def write_scores(self, years) -> None:
+    def write_scores(self, years, whole: bool = False) -> None:
         """Score ``years`` from the final flows of all years and replace only those years.
 
         The scores and their count audit are written; a chosen year without
-        rows is cleared in both.
+        rows is cleared in both. With ``whole``, ``years`` are all the years
+        of the tables, which are then replaced as a whole.
         """
         years = sorted(set(int(y) for y in years))
         final = self.final().where(F.col("year").isin(years))
         scores = self._pipeline(final=final).scores.select(*SCORE_COLUMNS)
-        replace_partitions(scores, self.store.path(SCORES), years)
+        write = (lambda df, path: replace_table(df, path)) if whole else (
+            lambda df, path: replace_partitions(df, path, years)
+        )
+        write(scores, self.store.path(SCORES))
         written = self._read(SCORES, SCORE_COLUMNS).where(F.col("year").isin(years))
-        replace_partitions(score_level_counts(written), self.store.path(SCORE_COUNTS), years)
+        write(score_level_counts(written), self.store.path(SCORE_COUNTS))
 
     # ------------------------------------------------------------------ tables
     def harmonized(self) -> DataFrame:
@@ -142,7 +153,7 @@ class StagedRun:
 
     def scoring_pipeline(self, rules: Rules | None = None) -> TradePipeline:
         """A pipeline whose final flows are the written ones, for score-level queries."""
-        return TradePipeline(self.tables, rules or self.rules, final=self.final())
+        return TradePipeline(self.tables, rules or self.rules, final=self.final(), keep=reliable_checkpoint)
 
     # ---------------------------------------------------------- partial reruns
     def rescore_years(self, years) -> DataFrame:

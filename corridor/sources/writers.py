@@ -29,6 +29,20 @@ def clear_partitions(df: DataFrame, path: str, values: Iterable[int], column: st
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={v}")
 
 
+def replace_table(df: DataFrame, path: str, column: str = "year") -> None:
+    """Write ``df`` as the whole table at ``path``, partitioned by ``column``.
+
+    Used when a job computes every partition of a table: one static
+    overwrite replaces all of them, and a value without rows leaves none.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
 def replace_partitions(
     df: DataFrame, path: str, values: Iterable[int] | None = None, column: str = "year"
 ) -> None:
