@@ -110,3 +110,29 @@ def flow_valuation_check(valued: DataFrame, groups: DataFrame, rules: Rules = DE
     return df.where(broken).select(
         "exporter", "importer", "year", "hs6", "primary_value", "fob", "freight", "fob_reporter"
     )
+
+
+def freight_rate_conflicts(rates: DataFrame, clean: DataFrame) -> DataFrame:
+    """Freight keys quoted more than once, and how many extra valued rows the repeats create.
+
+    Each usable quote of a key gives every clean flow of that lane, year and
+    heading one valued row, so a key with ``usable`` quotes adds
+    ``flows * (usable - 1)`` rows. Both sides are aggregated to the key before
+    they are joined.
+    """
+    quotes = rates.groupBy("exporter", "importer", "year", "hs4").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.count("freight").alias("usable"),
+        F.countDistinct("freight").alias("distinct_rates"),
+    ).where(F.col("quotes") >= 2)
+    flows = clean.groupBy("exporter", "importer", "year", heading("hs6").alias("hs4")).agg(
+        F.count(F.lit(1)).alias("flows")
+    )
+    joined = quotes.join(flows, ["exporter", "importer", "year", "hs4"], "left").withColumn(
+        "flows", F.coalesce(F.col("flows"), F.lit(0)).cast("bigint")
+    )
+    extra = F.when(F.col("usable") >= 1, F.col("flows") * (F.col("usable") - 1)).otherwise(F.lit(0))
+    return joined.select(
+        "exporter", "importer", "year", "hs4", "quotes", "usable", "distinct_rates", "flows",
+        extra.cast("bigint").alias("extra_rows"),
+    )

@@ -35,18 +35,20 @@ LEVEL_SCORE_COLUMNS = [
 ]
 
 
-def _as_is(df: DataFrame) -> DataFrame:
+def as_is(df: DataFrame, name: str) -> DataFrame:
+    """The default ``keep``: leave the intermediate as a lazy plan."""
     return df
 
 
 class TradePipeline:
     """Intermediate tables of one run, each built on first use.
 
-    ``keep`` is applied to the intermediates that several scoring branches
-    share (basket, basket flows, unit values, materiality and the legs of
-    the pairs). By default it does nothing and a query stays one lazy plan;
-    the batch jobs pass a reliable checkpoint, so each shared table is
-    computed once and its lineage cut before the many branches that read it.
+    ``keep(df, name)`` is applied to the intermediates that several scoring
+    branches share (basket, basket flows, unit values, materiality and the
+    legs of the pairs). By default it does nothing and a query stays one lazy
+    plan; the batch jobs pass a function that writes each shared table once
+    (and reuses it while its inputs are unchanged), so its lineage is cut
+    before the many branches that read it.
     """
 
     def __init__(
@@ -55,7 +57,7 @@ class TradePipeline:
         rules: Rules = DEFAULT_RULES,
         harmonized: DataFrame | None = None,
         final: DataFrame | None = None,
-        keep: Callable[[DataFrame], DataFrame] = _as_is,
+        keep: Callable[[DataFrame, str], DataFrame] = as_is,
     ):
         self.tables = tables
         self.rules = rules
@@ -147,11 +149,11 @@ class TradePipeline:
 
     @cached_property
     def basket(self) -> DataFrame:
-        return self.keep(bk.export_basket(self.heading_totals, self.rules))
+        return self.keep(bk.export_basket(self.heading_totals, self.rules), "basket")
 
     @cached_property
     def basket_flows(self) -> DataFrame:
-        return self.keep(bk.basket_flows(self.final, self.basket))
+        return self.keep(bk.basket_flows(self.final, self.basket), "basket_flows")
 
     @cached_property
     def product_descriptions(self) -> DataFrame:
@@ -159,7 +161,7 @@ class TradePipeline:
 
     @cached_property
     def hs6_unit_values(self) -> DataFrame:
-        return self.keep(scoring.hs6_unit_values(self.basket_flows))
+        return self.keep(scoring.hs6_unit_values(self.basket_flows), "hs6_unit_values")
 
     @cached_property
     def heading_effective_tariff(self) -> DataFrame:
@@ -170,7 +172,7 @@ class TradePipeline:
         # The rollup only reads basket flows: rolling up all flows and then
         # keeping basket headings gives the same rows, at a higher cost.
         rollup = scoring.heading_effective_tariff(self.basket_flows.drop("hs4", "cif"))
-        return self.keep(scoring.heading_unit_values(rollup, self.basket))
+        return self.keep(scoring.heading_unit_values(rollup, self.basket), "heading_unit_values")
 
     @cached_property
     def lane_heading_totals(self) -> DataFrame:
@@ -182,21 +184,21 @@ class TradePipeline:
 
     @cached_property
     def materiality(self) -> DataFrame:
-        return self.keep(scoring.incumbent_materiality(self.lane_heading_totals, self.market_thresholds))
+        return self.keep(scoring.incumbent_materiality(self.lane_heading_totals, self.market_thresholds), "materiality")
 
     @cached_property
     def hs6_legs(self) -> scoring.Legs:
         legs = scoring.build_legs(
             self.hs6_unit_values, "hs6", self.tables.country_groups, self.materiality, self.rules, union_zero=True
         )
-        return scoring.Legs(legs.product, self.keep(legs.routes), self.keep(legs.sales))
+        return scoring.Legs(legs.product, self.keep(legs.routes, "hs6_routes"), self.keep(legs.sales, "hs6_sales"))
 
     @cached_property
     def hs4_legs(self) -> scoring.Legs:
         legs = scoring.build_legs(
             self.heading_unit_values, "hs4", self.tables.country_groups, self.materiality, self.rules, union_zero=False
         )
-        return scoring.Legs(legs.product, self.keep(legs.routes), self.keep(legs.sales))
+        return scoring.Legs(legs.product, self.keep(legs.routes, "hs4_routes"), self.keep(legs.sales, "hs4_sales"))
 
     @cached_property
     def diversion_candidates_hs6(self) -> DataFrame:

@@ -82,6 +82,12 @@ def flow_valuation_check(spark: SparkSession, base: str) -> DataFrame:
     return valuation.flow_valuation_check(p.valued_flows, p.tables.country_groups)
 
 
+def freight_rate_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Freight keys quoted more than once, and the extra valued rows their repeats create."""
+    p = _pipeline(spark, base)
+    return valuation.freight_rate_conflicts(p.freight_rates, p.clean_flows)
+
+
 def freight_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per year, clean flows and those with a usable freight rate."""
     p = _pipeline(spark, base)

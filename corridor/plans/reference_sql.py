@@ -437,6 +437,17 @@ FROM (SELECT c.year, EXISTS (SELECT 1 FROM rates r WHERE r.freight IS NOT NULL A
       FROM clean c)
 GROUP BY year"""
 )
+FREIGHT_RATE_CONFLICTS_SQL = _query(
+    """SELECT q.exporter, q.importer, q.year, q.hs4, q.quotes, q.usable, q.distinct_rates,
+       coalesce(f.flows, 0) AS flows,
+       CASE WHEN q.usable >= 1 THEN coalesce(f.flows, 0) * (q.usable - 1) ELSE 0 END AS extra_rows
+FROM (SELECT exporter, importer, year, hs4, count(*) AS quotes, count(freight) AS usable,
+             count(DISTINCT freight) AS distinct_rates
+      FROM rates GROUP BY exporter, importer, year, hs4 HAVING count(*) >= 2) q
+LEFT JOIN (SELECT exporter, importer, year, substr(hs6, 1, 4) AS hs4, count(*) AS flows
+           FROM clean GROUP BY exporter, importer, year, substr(hs6, 1, 4)) f
+  ON f.exporter = q.exporter AND f.importer = q.importer AND f.year = q.year AND f.hs4 = q.hs4"""
+)
 COUNTRY_NAME_AUDIT_SQL = _query(
     """WITH names AS (
     SELECT 'flows' AS source, n AS raw_name FROM (SELECT exporter AS n FROM trade_flows UNION ALL
@@ -669,6 +680,7 @@ REFERENCE_SQL: dict[str, str] = {
     "flow_valuation_check": FLOW_VALUATION_CHECK_SQL,
     "freight_coverage": FREIGHT_COVERAGE_SQL,
     "country_name_audit": COUNTRY_NAME_AUDIT_SQL,
+    "freight_rate_conflicts": FREIGHT_RATE_CONFLICTS_SQL,
     "quarantine_bad_flows": QUARANTINE_BAD_FLOWS_SQL,
     "stream_quarantine_flows": STREAM_QUARANTINE_FLOWS_SQL,
     "harmonization_audit": HARMONIZATION_AUDIT_SQL,

@@ -17,15 +17,15 @@ uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
-from corridor.plans.pipeline import SCORE_COLUMNS, TradePipeline
+from corridor.plans.pipeline import SCORE_COLUMNS, TradePipeline, as_is
 from corridor.plans.store import StageStore
-from corridor.session import reliable_checkpoint
 from corridor.sources.schemas import INPUT_SCHEMAS
 from corridor.sources.tables import TradeTables, table_path
 from corridor.sources.writers import read_partitioned, replace_partitions, replace_table
@@ -68,10 +68,37 @@ class StagedRun:
         self.tables = TradeTables.from_folder(spark, base)
         inputs = [table_path(base, t) for t in INPUT_SCHEMAS]
         self.store = StageStore.for_inputs(spark, inputs, rules, root)
+        # Tokens of stages this object has checked or completed, so that one
+        # job reads each marker once.
+        self._tokens: dict[str, str] = {}
 
     # ----------------------------------------------------------------- helpers
-    def _pipeline(self, harmonized: DataFrame | None = None, final: DataFrame | None = None) -> TradePipeline:
-        return TradePipeline(self.tables, self.rules, harmonized=harmonized, final=final, keep=reliable_checkpoint)
+    def _pipeline(
+        self, harmonized: DataFrame | None = None, final: DataFrame | None = None, rules: Rules | None = None,
+        years=None,
+    ) -> TradePipeline:
+        rules = rules or self.rules
+        keep = as_is if final is None else self._keeper(rules, years)
+        return TradePipeline(self.tables, rules, harmonized=harmonized, final=final, keep=keep)
+
+    def _keeper(self, rules: Rules, years=None):
+        """A ``keep`` function writing shared scoring intermediates as tables of this run.
+
+        A table is reused while the final flows it came from are the same
+        complete stage; it is named by the rules (another focal country has
+        its own tables) and the years scored.
+        """
+        scope = hashlib.sha1(f"{rules!r}|{_years_text(years or rules.years)}".encode()).hexdigest()[:12]
+
+        def keep(df: DataFrame, name: str) -> DataFrame:
+            stage = f"scoring-{scope}/{name}"
+            upstream = self.final_token()
+            if self._current(stage, upstream) is None:
+                df.write.mode("overwrite").parquet(self.store.path(stage))
+                self.store.mark(stage, upstream=upstream)
+            return self.spark.read.parquet(self.store.path(stage))
+
+        return keep
 
     def _read(self, stage: str, columns: list[str]) -> DataFrame:
         return read_partitioned(self.spark, self.store.path(stage), columns)
@@ -85,11 +112,17 @@ class StagedRun:
         return m
 
     # ------------------------------------------------------------------ stages
+    def _remember(self, stage: str, token: str) -> str:
+        self._tokens[stage] = token
+        return token
+
     def harmonized_token(self) -> str:
         """Token of the complete harmonized stage, computing it if needed."""
+        if HARMONIZED in self._tokens:
+            return self._tokens[HARMONIZED]
         m = self._current(HARMONIZED)
         if m is not None:
-            return m["token"]
+            return self._remember(HARMONIZED, m["token"])
         # Valued flows are written first: the totals read them twice (the
         # flows themselves and their lane aggregate), and reading a written
         # table twice is cheaper than running the joins of valuation twice.
@@ -97,25 +130,29 @@ class StagedRun:
         replace_table(valued, self.store.path(VALUED))
         df = add_world_totals(self._read(VALUED, VALUED_COLUMNS)).select(*HARMONIZED_COLUMNS)
         replace_table(df, self.store.path(HARMONIZED))
-        return self.store.mark(HARMONIZED, detail=_years_text(self.rules.years))
+        return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=_years_text(self.rules.years)))
 
     def final_token(self) -> str:
+        if FINAL in self._tokens:
+            return self._tokens[FINAL]
         upstream = self.harmonized_token()
         m = self._current(FINAL, upstream)
         if m is not None:
-            return m["token"]
+            return self._remember(FINAL, m["token"])
         harmonized = self._read(HARMONIZED, HARMONIZED_COLUMNS)
         df = self._pipeline(harmonized=harmonized).final.select(*FINAL_COLUMNS)
         replace_table(df, self.store.path(FINAL))
-        return self.store.mark(FINAL, upstream=upstream, detail=_years_text(self.rules.years))
+        return self._remember(FINAL, self.store.mark(FINAL, upstream=upstream, detail=_years_text(self.rules.years)))
 
     def scores_token(self) -> str:
+        if SCORES in self._tokens:
+            return self._tokens[SCORES]
         upstream = self.final_token()
         m = self._current(SCORES, upstream)
         if m is not None and m.get("detail") == _years_text(self.rules.years):
-            return m["token"]
+            return self._remember(SCORES, m["token"])
         self.write_scores(self.rules.years, whole=True)
-        return self.store.mark(SCORES, upstream=upstream, detail=_years_text(self.rules.years))
+        return self._remember(SCORES, self.store.mark(SCORES, upstream=upstream, detail=_years_text(self.rules.years)))
 
     def write_scores(self, years, whole: bool = False) -> None:
         """Score ``years`` from the final flows of all years and replace only those years.
@@ -126,7 +163,7 @@ class StagedRun:
         """
         years = sorted(set(int(y) for y in years))
         final = self.final().where(F.col("year").isin(years))
-        scores = self._pipeline(final=final).scores.select(*SCORE_COLUMNS)
+        scores = self._pipeline(final=final, years=years).scores.select(*SCORE_COLUMNS)
         write = (lambda df, path: replace_table(df, path)) if whole else (
             lambda df, path: replace_partitions(df, path, years)
         )
@@ -153,7 +190,7 @@ class StagedRun:
 
     def scoring_pipeline(self, rules: Rules | None = None) -> TradePipeline:
         """A pipeline whose final flows are the written ones, for score-level queries."""
-        return TradePipeline(self.tables, rules or self.rules, final=self.final(), keep=reliable_checkpoint)
+        return self._pipeline(final=self.final(), rules=rules)
 
     # ---------------------------------------------------------- partial reruns
     def rescore_years(self, years) -> DataFrame:
@@ -168,7 +205,7 @@ class StagedRun:
         before = self._current(SCORES, upstream)
         self.write_scores(years)
         if before is not None:
-            self.store.mark(SCORES, upstream=upstream, detail=before.get("detail", ""))
+            self._remember(SCORES, self.store.mark(SCORES, upstream=upstream, detail=before.get("detail", "")))
         return self._read(SCORES, SCORE_COLUMNS).where(F.col("year").isin(years))
 
     def harmonize_new_batch(self, year: int) -> DataFrame:
@@ -189,8 +226,9 @@ class StagedRun:
         df = TradePipeline(one, self.rules).harmonized.select(*HARMONIZED_COLUMNS)
         replace_partitions(df, self.store.path(HARMONIZED), [year])
         before = self._current(HARMONIZED)
+        self._tokens.clear()
         if before is not None:
-            self.store.mark(HARMONIZED, detail=before.get("detail", ""))
+            self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=before.get("detail", "")))
         return self._read(HARMONIZED, HARMONIZED_COLUMNS).where(F.col("year") == year)
 
     def run(self) -> DataFrame:

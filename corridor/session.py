@@ -64,12 +64,3 @@ def work_folder(spark: SparkSession, job: str, inputs: str) -> str:
     """Stable working folder of one job over one input folder, under the shared root."""
     return f"{checkpoint_root(spark)}/{job}-{input_tag(inputs)}"
 
-
-def reliable_checkpoint(df):
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed
-    it, unlike a local one; later stages read it back like a written table.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
