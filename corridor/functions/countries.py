@@ -17,25 +17,27 @@ from corridor.config import DEFAULT_RULES, Rules
 
 def alias_map(aliases: DataFrame, source: str) -> DataFrame:
     """(alias, name) pairs of one source; rows repeated in the table are copies."""
-    return (
-        aliases.where(F.col("source") == source)
-        .select("alias", "name")
-        .dropDuplicates(["alias"])
-    )
+    return aliases.where(F.col("source") == source).select("alias", "name").distinct()
 
 
 def rename_countries(
     df: DataFrame, aliases: DataFrame, source: str, columns: Iterable[str] = ("exporter", "importer")
 ) -> DataFrame:
-    """Replace whole names equal to an alias of ``source``; other names pass unchanged."""
-    mapping = alias_map(aliases, source)
+    """Replace whole names equal to an alias of ``source``; other names pass unchanged.
+
+    Every column is looked up in the same alias map, so Spark builds its
+    broadcast once and reuses it for each column.
+    """
+    mapping = F.broadcast(alias_map(aliases, source))
     out = df
     for c in columns:
-        m = F.broadcast(mapping.select(F.col("alias").alias(f"_{c}_alias"), F.col("name").alias(f"_{c}_name")))
-        out = (
-            out.join(m, out[c] == m[f"_{c}_alias"], "left")
-            .withColumn(c, F.coalesce(F.col(f"_{c}_name"), F.col(c)))
-            .drop(f"_{c}_alias", f"_{c}_name")
+        left, right = out.alias("_l"), mapping.alias("_m")
+        joined = left.join(right, F.col(f"_l.{c}") == F.col("_m.alias"), "left")
+        out = joined.select(
+            *[
+                F.coalesce(F.col("_m.name"), F.col(f"_l.{x}")).alias(x) if x == c else F.col(f"_l.{x}").alias(x)
+                for x in out.columns
+            ]
         )
     return out
 
@@ -72,37 +74,35 @@ def with_flags(
     """Add ``{prefix}{flag}`` columns describing the country in ``column``.
 
     Boolean flags of unlisted countries are False; ``former_until`` is NULL.
+    All calls join the same membership table, whose broadcast Spark reuses.
     """
     flags = list(flags)
-    m = membership(groups, rules)
-    picked = [F.col("country").alias(f"_{prefix}country")] + [
-        F.col(f).alias(f"{prefix}{f}") for f in flags
-    ]
-    out = df.join(F.broadcast(m.select(*picked)), df[column] == F.col(f"_{prefix}country"), "left")
+    left, right = df.alias("_l"), F.broadcast(membership(groups, rules)).alias("_g")
+    joined = left.join(right, F.col(f"_l.{column}") == F.col("_g.country"), "left")
+    added = []
     for f in flags:
+        value = F.col(f"_g.{f}")
         if f != "former_until":
-            out = out.withColumn(f"{prefix}{f}", F.coalesce(F.col(f"{prefix}{f}"), F.lit(False)))
-    return out.drop(f"_{prefix}country")
+            value = F.coalesce(value, F.lit(False))
+        added.append(value.alias(f"{prefix}{f}"))
+    return joined.select(*[F.col(f"_l.{x}").alias(x) for x in df.columns], *added)
 
 
 def is_member(df: DataFrame, groups: DataFrame, column: str, group: str, name: str) -> DataFrame:
     """Add a boolean column ``name``: is ``column`` a member of ``group``."""
-    members = F.broadcast(
-        group_members(groups, group).select(F.col("country").alias(f"_{name}_c"), F.lit(True).alias(name))
-    )
-    return (
-        df.join(members, df[column] == F.col(f"_{name}_c"), "left")
-        .withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-        .drop(f"_{name}_c")
+    members = F.broadcast(group_members(groups, group)).alias("_g")
+    joined = df.alias("_l").join(members, F.col(f"_l.{column}") == F.col("_g.country"), "left")
+    return joined.select(
+        *[F.col(f"_l.{x}").alias(x) for x in df.columns], F.col("_g.country").isNotNull().alias(name)
     )
 
 
 def drop_members(df: DataFrame, groups: DataFrame, columns: Iterable[str], group: str) -> DataFrame:
     """Drop rows where any of ``columns`` equals, exactly, a country of ``group``."""
-    members = F.broadcast(group_members(groups, group))
+    members = F.broadcast(group_members(groups, group)).alias("_g")
     out = df
     for c in columns:
-        out = out.join(members, out[c] == members["country"], "left_anti")
+        out = out.alias("_l").join(members, F.col(f"_l.{c}") == F.col("_g.country"), "left_anti")
     return out
 
 

@@ -63,18 +63,12 @@ def impute_bloc_tariff(zeroed: DataFrame, groups: DataFrame, rules: Rules = DEFA
 def repair_tariffs(imputed: DataFrame) -> DataFrame:
     """One tariff per (exporter, importer, year, hs6): the line with the smallest line_id,
     even if its tau is NULL while a later line has a value."""
-    first = F.min(F.struct("line_id", "tau")).alias("_first")
+    # min_by keeps the tau of the smallest line_id even when it is NULL, and
+    # both aggregates hash-aggregate with partial combining before the shuffle.
     return (
         imputed.groupBy("exporter", "importer", "year", "hs")
-        .agg(first)
-        .select(
-            "exporter",
-            "importer",
-            "year",
-            F.col("hs").alias("hs6"),
-            F.col("_first.tau").alias("tau"),
-            F.col("_first.line_id").alias("line_id"),
-        )
+        .agg(F.min_by("tau", "line_id").alias("tau"), F.min("line_id").alias("line_id"))
+        .select("exporter", "importer", "year", F.col("hs").alias("hs6"), "tau", "line_id")
     )
 
 
@@ -82,7 +76,8 @@ def dedupe_tariff_lines(renamed: DataFrame) -> DataFrame:
     """Keys delivered more than once, with the winning line and whether lines disagree."""
     agg = renamed.groupBy("exporter", "importer", "year", "hs").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.min(F.struct("line_id", "tau")).alias("_first"),
+        F.min("line_id").alias("kept_line_id"),
+        F.min_by("tau", "line_id").alias("kept_tau"),
         F.countDistinct("tau").alias("distinct_taus"),
         F.max(F.col("tau").isNull()).alias("_some_null"),
         F.max(F.col("tau").isNotNull()).alias("_some_value"),
@@ -93,8 +88,8 @@ def dedupe_tariff_lines(renamed: DataFrame) -> DataFrame:
         "year",
         "hs",
         "lines",
-        F.col("_first.line_id").alias("kept_line_id"),
-        F.col("_first.tau").alias("kept_tau"),
+        "kept_line_id",
+        "kept_tau",
         "distinct_taus",
         ((F.col("distinct_taus") >= 2) | (F.col("_some_null") & F.col("_some_value"))).alias("has_conflict"),
     )
