@@ -46,18 +46,24 @@ def impute_bloc_tariff(zeroed: DataFrame, groups: DataFrame, rules: Rules = DEFA
     """A NULL tau of a union importer takes the plain mean of the non-null tau
     that union importers apply to the same exporter, year and product.
 
-    Repeated lines count each time. The mean is a window over (exporter,
-    year, hs): one window partition holds the lines of one exporter and
-    product in a year, at most a few per importer, so its size is bounded by
-    the number of countries however large the table grows. The first-line
-    pick that follows groups by a superset of these keys and so reuses this
-    partitioning without another shuffle.
+    Repeated lines count each time. The means are an aggregation per
+    (exporter, year, hs), combined map-side, joined back to the lines: a key
+    with very many lines is then split by adaptive execution instead of
+    landing in one task, as it would in a window.
     """
     df = with_flags(zeroed, groups, "importer", "_i_", ("customs_union",), rules)
-    union_tau = F.when(F.col("_i_customs_union"), F.col("tau"))
-    mean = F.avg(union_tau).over(Window.partitionBy("exporter", "year", "hs"))
+    key = ["exporter", "year", "hs"]
+    means = (
+        df.where(F.col("_i_customs_union") & F.col("tau").isNotNull())
+        .groupBy(*key)
+        .agg(F.avg("tau").alias("_bloc_mean"))
+    )
     needs = F.col("tau").isNull() & F.col("_i_customs_union")
-    return df.withColumn("tau", F.when(needs, mean).otherwise(F.col("tau"))).select(*TARIFF_LINE_COLUMNS)
+    return (
+        df.join(means, key, "left")
+        .withColumn("tau", F.when(needs, F.col("_bloc_mean")).otherwise(F.col("tau")))
+        .select(*TARIFF_LINE_COLUMNS)
+    )
 
 
 def repair_tariffs(imputed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
@@ -64,14 +64,21 @@ def add_world_totals(valued: DataFrame) -> DataFrame:
     """Add the ten totals: sums of fob and kg per exporter-product, importer-product,
     exporter, importer and lane, each per year, duplicates included.
 
-    The two product-level totals are windows: a partition holds the flows of
-    one country and product in a year, whose number is bounded by the number
-    of trading partners. The country-level totals cannot be windows, as one
-    exporter may hold a large share of all rows; they come from one
-    aggregation per lane and year (combined map-side), whose size is bounded
-    by the number of countries squared times the years, and are broadcast
-    back to the flows.
+    Every total is an aggregation, combined map-side, joined back to the
+    flows; none is a window, since one country, product and year (or one
+    exporter) may hold a large share of all rows and a window would put it
+    in one task. The product totals are bounded by countries times products
+    times years and are shuffle-joined, so adaptive execution can broadcast
+    them when small and split a hot key when large. The country and lane
+    totals are bounded by the number of countries squared times the years;
+    they come from one lane aggregate and are broadcast.
     """
+    exp_product = valued.groupBy("exporter", "year", "hs6").agg(
+        F.sum("fob").alias("exp_prodvalue_toworld"), F.sum("kg").alias("exp_prodkg_toworld")
+    )
+    imp_product = valued.groupBy("importer", "year", "hs6").agg(
+        F.sum("fob").alias("imp_prodvalue_fromworld"), F.sum("kg").alias("imp_prodkg_fromworld")
+    )
     lanes = valued.groupBy("exporter", "importer", "year").agg(
         F.sum("fob").alias("exp_totalvalue_toimp"), F.sum("kg").alias("exp_totalkg_toimp")
     )
@@ -83,17 +90,10 @@ def add_world_totals(valued: DataFrame) -> DataFrame:
         F.sum("exp_totalvalue_toimp").alias("imp_totalvalue_fromworld"),
         F.sum("exp_totalkg_toimp").alias("imp_totalkg_fromworld"),
     )
-    exp_product = Window.partitionBy("exporter", "year", "hs6")
-    imp_product = Window.partitionBy("importer", "year", "hs6")
-    out = valued.select(
-        *VALUED_COLUMNS,
-        F.sum("fob").over(exp_product).alias("exp_prodvalue_toworld"),
-        F.sum("kg").over(exp_product).alias("exp_prodkg_toworld"),
-        F.sum("fob").over(imp_product).alias("imp_prodvalue_fromworld"),
-        F.sum("kg").over(imp_product).alias("imp_prodkg_fromworld"),
-    )
     out = (
-        out.join(F.broadcast(exporters), ["exporter", "year"], "left")
+        valued.join(exp_product, ["exporter", "year", "hs6"], "left")
+        .join(imp_product, ["importer", "year", "hs6"], "left")
+        .join(F.broadcast(exporters), ["exporter", "year"], "left")
         .join(F.broadcast(importers), ["importer", "year"], "left")
         .join(F.broadcast(lanes), ["exporter", "importer", "year"], "left")
     )

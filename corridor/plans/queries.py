@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from corridor.config import DEFAULT_RULES
 from corridor.functions.countries import with_iso3
 from corridor.operators import basket as bk
-from corridor.operators import cleaning, imports, markets, reports, scoring, tariffs, valuation
+from corridor.operators import cleaning, imports, markets, reports, tariffs, valuation
 from corridor.plans.pipeline import TradePipeline
-from corridor.plans.runs import QUARANTINE, StagedRun, staged_run
-from corridor.sources import readers
+from corridor.plans.runs import QUARANTINE, staged_run
 from corridor.sources.tables import TradeTables
 from corridor.sources.writers import replace_partitions
 
@@ -380,6 +379,12 @@ def customer_exposure(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_exposure(_scores(spark, base))
 
 
+def scores_by_partner_bloc(spark: SparkSession, base: str) -> DataFrame:
+    """Diversion gains per year and level by the target market's bloc (union, former member, other)."""
+    run = staged_run(spark, base)
+    return reports.scores_by_partner_bloc(run.scores(), run.tables.country_groups, run.rules)
+
+
 def level_score_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Each HS6 score next to the HS4 score of its heading and countries."""
     return reports.level_score_comparison(_scores(spark, base))
@@ -404,8 +409,8 @@ def stream_harmonize_batches(spark: SparkSession, base: str) -> DataFrame:
     return run_stream(spark, base, staged_run(spark, base).store.path("stream_harmonize"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "DEFAULT_RULES", "with_iso3", "bk", "cleaning", "imports", "markets",
-    "reports", "scoring", "tariffs", "valuation", "TradePipeline", "QUARANTINE", "StagedRun", "staged_run",
-    "readers", "TradeTables", "replace_partitions", "annotations",
-}]
+# Every query of this module: the public functions defined here.
+__all__ = sorted(
+    name for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)

@@ -666,6 +666,15 @@ LEFT JOIN scores h ON h.product_level = 'HS4' AND h.year = s.year AND h.product_
 WHERE s.product_level = 'HS6'"""
 )
 
+SCORES_BY_PARTNER_BLOC_SQL = _query(
+    """SELECT year, product_level,
+       CASE WHEN new_importer IN (SELECT country FROM g_union) THEN 'customs_union'
+            WHEN new_importer IN (SELECT country FROM g_former) THEN 'former_member' ELSE 'other' END AS bloc,
+       count(*) AS rows, count(DISTINCT new_importer) AS markets, count(*) FILTER (WHERE cca_tau > 0) AS profitable,
+       avg(cca_tau) AS mean_tau, max(cca_tau) AS best_tau, avg(cca_tau - cca_notau) AS mean_effect
+FROM scores GROUP BY ALL"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "load_raw_flows": LOAD_RAW_FLOWS_SQL,
@@ -730,4 +739,5 @@ REFERENCE_SQL: dict[str, str] = {
     "displaced_supplier_summary": DISPLACED_SUPPLIER_SUMMARY_SQL,
     "customer_exposure": CUSTOMER_EXPOSURE_SQL,
     "level_score_comparison": LEVEL_SCORE_COMPARISON_SQL,
+    "scores_by_partner_bloc": SCORES_BY_PARTNER_BLOC_SQL,
 }

@@ -1,7 +1,6 @@
 """Harmonization rules on small tables built here, one case per rule."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from corridor.functions.columns import period_matches, rank_caption
 from corridor.operators import cleaning, tariffs, valuation

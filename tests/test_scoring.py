@@ -5,7 +5,6 @@ import random
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES
 from corridor.operators import imports, scoring
