@@ -30,6 +30,11 @@ from corridor.session import checkpoint_root
 
 MARKER_SCHEMA = "stage string, token string, upstream string, detail string"
 
+# Markers this process has read or written, by path. A marker only changes
+# through ``mark`` and ``invalidate``, which update this too, so one process
+# reads each marker from storage once.
+_KNOWN_MARKERS: dict[str, dict | None] = {}
+
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
@@ -88,11 +93,16 @@ class StageStore:
 
     def marker(self, stage: str) -> dict | None:
         """The marker of ``stage``'s last completion, or None if it never completed."""
+        path = self._marker(stage)
+        if _KNOWN_MARKERS.get(path) is not None:
+            return _KNOWN_MARKERS[path]
         try:
-            rows = self.spark.read.schema(MARKER_SCHEMA).json(self._marker(stage)).collect()
+            rows = self.spark.read.schema(MARKER_SCHEMA).json(path).collect()
         except AnalysisException:
             return None
-        return rows[0].asDict() if rows else None
+        found = rows[0].asDict() if rows else None
+        _KNOWN_MARKERS[path] = found
+        return found
 
     def mark(self, stage: str, upstream: str = "", detail: str = "") -> str:
         """Record ``stage`` as complete and return its new token.
@@ -103,11 +113,13 @@ class StageStore:
         token = new_token()
         marker = self.spark.createDataFrame([(stage, token, upstream, detail)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
+        _KNOWN_MARKERS[self._marker(stage)] = {"stage": stage, "token": token, "upstream": upstream, "detail": detail}
         return token
 
     def invalidate(self, stage: str) -> None:
         """Mark ``stage`` as not complete, by overwriting its marker with an empty one."""
         self.spark.createDataFrame([], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(self._marker(stage))
+        _KNOWN_MARKERS[self._marker(stage)] = None
 
     def read(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage))
