@@ -46,6 +46,28 @@ def _years_text(years) -> str:
     return ",".join(str(y) for y in sorted(set(int(y) for y in years)))
 
 
+def write_harmonized(pipeline: TradePipeline, valued_path: str, harmonized_path: str, years=None) -> None:
+    """Harmonize ``pipeline``'s deliveries into the year-partitioned table at ``harmonized_path``.
+
+    The valued flows are written first (to ``valued_path``, same partitioning):
+    the world totals read them four times (the flows and three aggregates),
+    and reading a written table is cheaper than running the valuation joins
+    again. With ``years`` only those partitions are replaced (a listed year
+    without rows is emptied); without, both tables are replaced whole.
+    """
+    spark = pipeline.tables.trade_flows.sparkSession
+    valued = pipeline.valued_flows.select(*VALUED_COLUMNS)
+    if years is None:
+        replace_table(valued, valued_path)
+        written = read_partitioned(spark, valued_path, VALUED_COLUMNS)
+        replace_table(add_world_totals(written).select(*HARMONIZED_COLUMNS), harmonized_path)
+    else:
+        years = sorted(set(int(y) for y in years))
+        replace_partitions(valued, valued_path, years)
+        written = read_partitioned(spark, valued_path, VALUED_COLUMNS).where(F.col("year").isin(years))
+        replace_partitions(add_world_totals(written).select(*HARMONIZED_COLUMNS), harmonized_path, years)
+
+
 def score_level_counts(scores: DataFrame) -> DataFrame:
     """Row counts of the scores per year, level and product-code length."""
     return scores.groupBy(
@@ -123,13 +145,7 @@ class StagedRun:
         m = self._current(HARMONIZED)
         if m is not None:
             return self._remember(HARMONIZED, m["token"])
-        # Valued flows are written first: the totals read them twice (the
-        # flows themselves and their lane aggregate), and reading a written
-        # table twice is cheaper than running the joins of valuation twice.
-        valued = self._pipeline().valued_flows.select(*VALUED_COLUMNS)
-        replace_table(valued, self.store.path(VALUED))
-        df = add_world_totals(self._read(VALUED, VALUED_COLUMNS)).select(*HARMONIZED_COLUMNS)
-        replace_table(df, self.store.path(HARMONIZED))
+        write_harmonized(self._pipeline(), self.store.path(VALUED), self.store.path(HARMONIZED))
         return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=_years_text(self.rules.years)))
 
     def final_token(self) -> str:
@@ -223,8 +239,7 @@ class StagedRun:
             tariff_lines=t.tariff_lines.where(F.col("batch_year") == year),
             freight_rates=t.freight_rates.where(F.col("year") == year),
         )
-        df = TradePipeline(one, self.rules).harmonized.select(*HARMONIZED_COLUMNS)
-        replace_partitions(df, self.store.path(HARMONIZED), [year])
+        write_harmonized(TradePipeline(one, self.rules), self.store.path(VALUED), self.store.path(HARMONIZED), [year])
         before = self._current(HARMONIZED)
         self._tokens.clear()
         if before is not None:
