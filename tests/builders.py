@@ -1,4 +1,7 @@
-"""Small input tables built in the tests, written as a folder the queries can read."""
+"""Small input tables built in the tests, written as a folder the queries can read.
+
+The group memberships, aliases, labels and codes below are made up for the tests.
+"""
 
 import os
 

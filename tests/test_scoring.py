@@ -1,4 +1,7 @@
-"""Diversion scoring checked against a brute-force enumeration on small random tables."""
+"""Diversion scoring checked against a brute-force enumeration on small random tables.
+
+The per-kg values and lanes are random and made up for the tests.
+"""
 
 import itertools
 import random
