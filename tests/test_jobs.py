@@ -134,3 +134,20 @@ def test_plans_use_no_python_udf_or_cartesian_product(spark, small):
         plan = getattr(queries, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
         for bad in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_stream_closes_years_as_later_deliveries_arrive(spark, small, scratch_dir):
+    deliveries = os.path.join(scratch_dir, "deliveries")
+    flows = spark.read.parquet(os.path.join(small, "trade_flows.parquet"))
+    years = sorted(r["batch_year"] for r in flows.select("batch_year").distinct().collect())
+    for y in years:
+        # One file per delivery year, added in delivery order.
+        flows.where(F.col("batch_year") == y).coalesce(1).write.mode("append").parquet(deliveries)
+    from corridor.streaming.deliveries import delivery_stream
+
+    out = os.path.join(scratch_dir, "stream-by-year")
+    got = HarmonizeStream(spark, small, out).run(delivery_stream(spark, deliveries)).toPandas()
+    expected = queries.harmonize_flows(spark, small).toPandas()
+    assert diff_rows(got, expected) == []
+    closings = [d for d in os.listdir(os.path.join(out, "_progress", "closed")) if d.startswith("years-")]
+    assert len(closings) == len(years)
