@@ -82,12 +82,14 @@ def unit_value_spread(unit_values: DataFrame) -> DataFrame:
     return agg.withColumn("ratio", F.try_divide(F.col("max_cif_kg"), F.col("min_cif_kg")))
 
 
-def approx_unit_value_quantiles(unit_values: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_unit_value_quantiles(unit_values: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of per-kg CIF value per (year, hs6).
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so a
     product traded on many lanes never gathers its values in one place; with
-    the default accuracy the rank error is at most 1/10000 of the group size.
+    the default accuracy the rank error is at most 1/1000 of the group size,
+    a tenth of the 1% these statistics are allowed, with a sketch whose size
+    does not grow with the number of lanes.
     """
     q = F.percentile_approx("cif_kg", [0.5, 0.9], accuracy)
     return unit_values.groupBy("year", "hs6").agg(F.count(F.lit(1)).alias("lanes"), q.alias("_q")).select(
