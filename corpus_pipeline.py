@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corridor.llm.mixing import mixed_documents
 from corridor.llm.near_duplicates import drop_near_duplicates
-from corridor.llm.packing import pack_documents, read_tokenizer
+from corridor.llm.packing import pack_documents, read_vocabulary
 from corridor.llm.personal_data import mask_personal_data
 from corridor.llm.quality_rules import keep_good_documents
 from corridor.session import checkpoint_root
@@ -46,7 +46,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of one document each, with their token ids."""
-    return pack_documents(docs, read_tokenizer())
+    return pack_documents(docs, read_vocabulary())
 
 
 STAGES = [
