@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corridor.llm.common import read_table, settled
@@ -26,7 +26,7 @@ PERIOD = 21
 COVER = (0, 1, 6, 8, 18)  # every remainder modulo 21 is a difference of two of these
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 KNOWN_WORDS = 1_000_000  # word hashes that a task remembers
-ROWS = "hash long, doc_id {kind}, n long"
+ROWS = "key long, doc_id {kind}, n long, sure array<long>"
 
 
 class WordHashes(dict):
@@ -97,22 +97,37 @@ class Hasher:
 
 
 def _counted(batch: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each text and different hash, with the number of times it occurs there."""
-    counted = [np.unique(f, return_counts=True) for f in found]
-    row = np.repeat(np.arange(len(found)), [len(h) for h, _ in counted])
-    hashes = np.concatenate([h for h, _ in counted] or [np.empty(0, np.int64)])
-    counts = np.concatenate([c for _, c in counted] or [np.empty(0, np.int64)])
-    return pa.RecordBatch.from_arrays([pa.array(hashes), batch["doc_id"].take(pa.array(row)), pa.array(counts)], names=["hash", "doc_id", "n"])
+    """Rows for the hashes of a batch's texts.
 
+    A hash that occurs more than once in the batch is known to repeat: its
+    texts list it in `sure`, and a single row with its count tells the other
+    batches. A hash of its own has a row with the text it is from. So however
+    many documents share a passage, a batch sends one row for it.
+    """
+    text = np.repeat(np.arange(len(found)), list(map(len, found)))
+    hashes = np.concatenate(found or [np.empty(0, np.int64)])
+    different, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    owner = np.zeros(len(different), np.int64)
+    owner[place] = text
+    repeats = counts[place] > 1
+    ends = np.cumsum(np.bincount(text[repeats], minlength=len(found)))
+    sure = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(hashes[repeats]))
+    with_sure = np.flatnonzero(np.diff(np.r_[0, ends]))
+    columns = [
+        pa.concat_arrays([pa.array(different), pa.array(with_sure)]),
+        batch["doc_id"].take(pa.array(np.r_[owner, with_sure])),
+        pa.concat_arrays([pa.array(counts), pa.array(np.zeros(len(with_sure), np.int64))]),
+        pa.concat_arrays([pa.nulls(len(different), sure.type), sure.take(pa.array(with_sure))]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "n", "sure"])
 
-def _repeated(rows: DataFrame) -> DataFrame:
-    """doc_id and those of its hashes that occur more than once in all rows (hash, doc_id, n).
 
-    Counts are added up before the shuffle and settled, so that the join can be
-    split at a hash that very many documents have.
-    """
-    often = settled(rows.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"))
-    return rows.select("hash", "doc_id").join(often, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
+def _repeated(rows: DataFrame) -> DataFrame:
+    """doc_id and those of its hashes that occur more than once in all texts."""
+    same = Window.partitionBy("key", F.col("sure").isNull())
+    told = rows.withColumn("total", F.sum("n").over(same)).where("sure IS NOT NULL OR (n = 1 AND total > 1)")
+    lists = F.collect_list(F.coalesce("sure", F.array("key")))
+    return settled(told.groupBy("doc_id").agg(F.flatten(lists).alias("hashes")))
 
 
 def _with_hashes(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

@@ -255,8 +255,8 @@ def _highest(docs: DataFrame, machine: Machine) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame) -> Machine | None:
-    """Train on rows (text, toxic); at most LABELLED of them. None if a label is missing."""
-    sample = settled(labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("text")).limit(LABELLED).select("text", F.col("toxic").cast("int")))
+    """Train on all rows (text, toxic). None if a label is missing."""
+    sample = settled(labelled.select("text", F.col("toxic").cast("int")))
     toxic, clean = training_words(sample)
     if not toxic or not clean:
         return None
@@ -274,6 +274,12 @@ def fit_toxicity(labelled: DataFrame) -> Machine | None:
     return machine
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """text and toxic of at most `most` labelled documents, picked by the hash of their ids; only their ids are sent to all tasks."""
+    picked = labels.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(picked.select("doc_id", "toxic")), "doc_id").select("text", "toxic")
+
+
 def toxicity_scores(docs: DataFrame, machine: Machine | None) -> DataFrame:
     """`docs` without text, with score (0 to 1) and predicted (1 from THRESHOLD on).
 
@@ -292,6 +298,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    machine = fit_toxicity(docs.join(labels, "doc_id").select("text", "toxic"))
+    machine = fit_toxicity(labelled_sample(docs, labels))
     scored = toxicity_scores(docs, machine)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
