@@ -20,9 +20,14 @@ def period_matches(period="period", batch_year="batch_year") -> Column:
     """True when the reported period, read as a number, equals the delivery year.
 
     ``'2019'`` and ``'2019.0'`` both match 2019; junk, null and other years do
-    not. The comparison is on doubles, so only whole numbers can match.
+    not. Only plain decimal numbers are read: a cast alone would also take
+    ``'2019d'`` or a hexadecimal number. The comparison is on doubles, so only
+    whole numbers can match.
     """
-    as_number = F.expr(f"try_cast({period} AS DOUBLE)") if isinstance(period, str) else period
+    as_number = period
+    if isinstance(period, str):
+        plain = F.col(period).cast("string").rlike(r"^\s*[0-9]+([.][0-9]*)?\s*$")
+        as_number = F.when(plain, F.expr(f"try_cast({period} AS DOUBLE)"))
     return F.coalesce(as_number == col(batch_year).cast("double"), F.lit(False))
 
 

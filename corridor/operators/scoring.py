@@ -314,7 +314,7 @@ def material_share(legs: Legs, level: str) -> DataFrame:
         F.sum(kept).cast("bigint").alias("kept"),
         F.sum(by_bypass).cast("bigint").alias("kept_by_bypass"),
     )
-    return agg.select(
+    return agg.where("candidates > 0").select(
         "year",
         F.lit(level).alias("product_level"),
         "candidates",

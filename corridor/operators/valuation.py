@@ -95,7 +95,7 @@ def add_world_totals(valued: DataFrame) -> DataFrame:
         .join(imp_product, ["importer", "year", "hs6"], "left")
         .join(F.broadcast(exporters), ["exporter", "year"], "left")
         .join(F.broadcast(importers), ["importer", "year"], "left")
-        .join(F.broadcast(lanes), ["exporter", "importer", "year"], "left")
+        .join(lanes, ["exporter", "importer", "year"], "left")
     )
     return out.select(*HARMONIZED_COLUMNS)
 

@@ -209,16 +209,24 @@ class StagedRun:
         return self._pipeline(final=self.final(), rules=rules)
 
     # ---------------------------------------------------------- partial reruns
+    def _begin_rerun(self, stage: str) -> None:
+        """Take back the completion of ``stage`` before some of its years are replaced."""
+        self._tokens.pop(stage, None)
+        if self._current(stage) is not None:
+            self.store.invalidate(stage)
+
     def rescore_years(self, years) -> DataFrame:
         """Recompute the scores of ``years`` and replace only those partitions.
 
         Final flows of all years feed the scoring, so the rows equal those of
         a full run restricted to ``years``. Scores of other years are kept;
-        if the scores stage was complete, it stays complete.
+        if the scores stage was complete, it stays complete. It counts as
+        incomplete meanwhile, so a stop in between has it redone as a whole.
         """
         years = sorted(set(int(y) for y in years))
         upstream = self.final_token()
         before = self._current(SCORES, upstream)
+        self._begin_rerun(SCORES)
         self.write_scores(years)
         if before is not None:
             self._remember(SCORES, self.store.mark(SCORES, upstream=upstream, detail=before.get("detail", "")))
@@ -239,8 +247,9 @@ class StagedRun:
             tariff_lines=t.tariff_lines.where(F.col("batch_year") == year),
             freight_rates=t.freight_rates.where(F.col("year") == year),
         )
-        write_harmonized(TradePipeline(one, self.rules), self.store.path(VALUED), self.store.path(HARMONIZED), [year])
         before = self._current(HARMONIZED)
+        self._begin_rerun(HARMONIZED)
+        write_harmonized(TradePipeline(one, self.rules), self.store.path(VALUED), self.store.path(HARMONIZED), [year])
         self._tokens.clear()
         if before is not None:
             self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=before.get("detail", "")))

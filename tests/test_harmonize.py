@@ -176,3 +176,9 @@ def test_rank_captions(spark):
         "2nd", "3rd", "4th", "11th", "12th", "13th", "21st", "22nd", "23rd", "101st", "111th", "112th", "113th",
         "121st",
     ]
+
+
+def test_only_plain_decimal_periods_match(spark):
+    periods = ["2019", "2019.0", " 2019 ", "2019d", "2019f", "0x7e3p0", "2019.5", "+", None]
+    rows = spark.createDataFrame([(p, 2019) for p in periods], "period string, batch_year int")
+    assert [r.period for r in rows.where(period_matches()).collect()] == ["2019", "2019.0", " 2019 "]

@@ -6,12 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from corridor.plans import queries
+from corridor.plans import queries, runs, store
 from corridor.plans.compare import diff_rows
 from corridor.operators.tariffs import FINAL_COLUMNS
 from corridor.operators.valuation import HARMONIZED_COLUMNS
 from corridor.plans.runs import FINAL, HARMONIZED, SCORES, StagedRun
-from corridor.sources.writers import read_partitioned, replace_partitions
+from corridor.sources.writers import clear_partitions, read_partitioned, replace_partitions
 from corridor.streaming.deliveries import HarmonizeStream, stream_quarantine_flows
 
 from conftest import data_dir
@@ -66,6 +66,23 @@ def test_rescore_years_replaces_only_those_years(spark, small, reference_run, sc
     assert diff_rows(run.scores().toPandas(), expected) == []
 
 
+@pytest.mark.parametrize("rerun", [lambda run: run.rescore_years([2021]), lambda run: run.harmonize_new_batch(2022)])
+def test_stopped_partial_rerun_is_repaired(spark, small, reference_run, scratch_dir, monkeypatch, rerun):
+    _, expected = reference_run
+    run = StagedRun(spark, small, root=scratch_dir)
+    run.run()
+
+    def stop(df, path, years=None, column="year"):
+        clear_partitions(df, path, years, column)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(runs, "replace_partitions", stop)
+        rerun(run)
+    monkeypatch.setattr(store, "_KNOWN_MARKERS", {})
+    assert diff_rows(StagedRun(spark, small, root=scratch_dir).run().toPandas(), expected) == []
+
+
 def test_rescore_clears_a_year_without_rows(spark, small, scratch_dir):
     run = StagedRun(spark, small, root=scratch_dir)
     run.run()
