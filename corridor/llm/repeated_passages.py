@@ -16,17 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from corridor.llm.common import read_table, settled
+from corridor.llm.common import read_table
 
 WINDOW = 35
 PERIOD = 21
 COVER = (0, 1, 6, 8, 18)  # every remainder modulo 21 is a difference of two of these
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 KNOWN_WORDS = 1_000_000  # word hashes that a task remembers
-ROWS = "key long, doc_id {kind}, n long, sure array<long>"
+ROWS = "key long, place long, n long, sure array<long>"
 
 
 class WordHashes(dict):
@@ -115,24 +116,28 @@ def _counted(batch: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
     with_sure = np.flatnonzero(np.diff(np.r_[0, ends]))
     columns = [
         pa.concat_arrays([pa.array(different), pa.array(with_sure)]),
-        batch["doc_id"].take(pa.array(np.r_[owner, with_sure])),
+        batch["place"].take(pa.array(np.r_[owner, with_sure])),
         pa.concat_arrays([pa.array(counts), pa.array(np.zeros(len(with_sure), np.int64))]),
         pa.concat_arrays([pa.nulls(len(different), sure.type), sure.take(pa.array(with_sure))]),
     ]
-    return pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "n", "sure"])
+    return pa.RecordBatch.from_arrays(columns, names=["key", "place", "n", "sure"])
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """doc_id and those of its hashes that occur more than once in all texts."""
+    """place and those of its hashes that occur more than once in all texts."""
     same = Window.partitionBy("key", F.col("sure").isNull())
     told = rows.withColumn("total", F.sum("n").over(same)).where("sure IS NOT NULL OR (n = 1 AND total > 1)")
     lists = F.collect_list(F.coalesce("sure", F.array("key")))
-    return settled(told.groupBy("doc_id").agg(F.flatten(lists).alias("hashes")))
+    return told.groupBy("place").agg(F.flatten(lists).alias("hashes"))
 
 
-def _with_hashes(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    found = found.withColumnRenamed("doc_id", "_doc_id")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc_id"]), how).select("doc_id", "text", "hashes")
+def _place(docs: DataFrame) -> Column:
+    """A number, never null, by which a text meets its hashes again: the id where that is a number.
+
+    Texts may share a place: each then sees the other's hashes too, which it only looks up its own in.
+    """
+    number = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    return F.coalesce(F.col("doc_id").cast("long") if number else F.xxhash64("doc_id", "text"), F.xxhash64("text"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -146,7 +151,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     among 10^12 of them, about 3 in 10^8 are taken for another one.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), _place(docs).alias("place"))
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(window)
@@ -178,9 +183,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             columns = [rows["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
-    schema = ROWS.format(kind=kind)
-    anchored = _with_hashes(texts, _repeated(texts.mapInArrow(find_anchors, schema)), "inner")
-    windows = _with_hashes(texts, _repeated(anchored.mapInArrow(extend, schema)), "left")
+    # Both joins deal the texts by place; as parts of one plan they share that shuffle.
+    anchored = texts.join(_repeated(texts.mapInArrow(find_anchors, ROWS)), "place")
+    windows = texts.join(_repeated(anchored.mapInArrow(extend, ROWS)), "place", "left")
     cleaned = windows.mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, kept binary")
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
 
