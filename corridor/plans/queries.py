@@ -110,7 +110,7 @@ def quarantine_bad_flows(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected raw flow with the first rule it fails, written to a quarantine table by delivery year."""
     run = staged_run(spark, base)
     rejected = cleaning.quarantine_bad_flows(_pipeline(spark, base).classified_flows)
-    path = run.store.path(QUARANTINE)
+    path = run.store.path(f"{QUARANTINE}/{run.version}")
     years = [int(r["batch_year"]) for r in run.tables.trade_flows.select("batch_year").distinct().collect()]
     replace_partitions(rejected, path, years, column="batch_year")
     return spark.read.parquet(path).select(*rejected.columns)
@@ -399,14 +399,16 @@ def stream_quarantine_flows(spark: SparkSession, base: str) -> DataFrame:
     """Rejected raw flows, judged as the deliveries stream in, from the quarantine sink."""
     from corridor.streaming.deliveries import stream_quarantine_flows as run_stream
 
-    return run_stream(spark, base, staged_run(spark, base).store.path("stream_quarantine"))
+    run = staged_run(spark, base)
+    return run_stream(spark, base, run.store.path(f"stream_quarantine/{run.version}"))
 
 
 def stream_harmonize_batches(spark: SparkSession, base: str) -> DataFrame:
     """Harmonized flows built from the deliveries as they stream in, one closed year at a time."""
     from corridor.streaming.deliveries import stream_harmonize_batches as run_stream
 
-    return run_stream(spark, base, staged_run(spark, base).store.path("stream_harmonize"))
+    run = staged_run(spark, base)
+    return run_stream(spark, base, run.store.path(f"stream_harmonize/{run.version}"))
 
 
 # Every query of this module: the public functions defined here.

@@ -10,7 +10,8 @@ A run goes through three stages, each read back from what it wrote:
   audit table of row counts per year and level.
 
 A stage that completed from the same inputs, rules and code is reused; an
-incomplete one and every later one are redone. Stopping a run at any point
+incomplete one and every later one are redone. When deliveries have changed,
+only the years whose rows differ are harmonized again. Stopping a run at any point
 and starting it again therefore ends with the same tables as an
 uninterrupted run.
 """
@@ -18,6 +19,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
 from corridor.plans.pipeline import SCORE_COLUMNS, TradePipeline, as_is
-from corridor.plans.store import StageStore
+from corridor.plans.store import StageStore, code_version, input_fingerprint, year_digests
 from corridor.sources.schemas import INPUT_SCHEMAS
 from corridor.sources.tables import TradeTables, table_path
 from corridor.sources.writers import read_partitioned, replace_partitions, replace_table
@@ -39,6 +41,9 @@ SCORES = "scores"
 SCORE_COUNTS = "score_counts"
 QUARANTINE = "quarantine"
 
+# Tables that come in yearly deliveries, with the column that names the year.
+DELIVERED = {"trade_flows": "batch_year", "tariff_lines": "batch_year", "freight_rates": "year"}
+
 SCORE_COUNT_COLUMNS = ["year", "product_level", "code_length", "rows"]
 
 
@@ -79,8 +84,8 @@ class StagedRun:
     """Stage tables of one input folder, computed on demand and reused when complete.
 
     ``root`` is the folder holding the stage tables; by default a folder
-    under the session's checkpoint directory, keyed by the inputs, rules and
-    library code.
+    under the session's checkpoint directory, keyed by the input folder and
+    the rules.
     """
 
     def __init__(self, spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES, root: str | None = None):
@@ -89,7 +94,8 @@ class StagedRun:
         self.rules = rules
         self.tables = TradeTables.from_folder(spark, base)
         inputs = [table_path(base, t) for t in INPUT_SCHEMAS]
-        self.store = StageStore.for_inputs(spark, inputs, rules, root)
+        self.version = f"{input_fingerprint(spark, inputs)}-{code_version()}"
+        self.store = StageStore.for_inputs(spark, base, rules, root)
         # Tokens of stages this object has checked or completed, so that one
         # job reads each marker once.
         self._tokens: dict[str, str] = {}
@@ -143,10 +149,41 @@ class StagedRun:
         if HARMONIZED in self._tokens:
             return self._tokens[HARMONIZED]
         m = self._current(HARMONIZED)
-        if m is not None:
+        before = json.loads(m["detail"]) if m is not None else {}
+        if before.get("version") == self.version:
             return self._remember(HARMONIZED, m["token"])
-        write_harmonized(self._pipeline(), self.store.path(VALUED), self.store.path(HARMONIZED))
-        return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=_years_text(self.rules.years)))
+        now = self._delivered()
+        if before.get("shared") != now["shared"]:
+            self._begin_rerun(HARMONIZED)
+            write_harmonized(self._pipeline(), self.store.path(VALUED), self.store.path(HARMONIZED))
+            return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=json.dumps(now)))
+        changed = self._changed_years(before, now)
+        if changed:
+            self._begin_rerun(HARMONIZED)
+            self._harmonize_years(changed)
+        token = None if changed else m["token"]
+        return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=json.dumps(now), token=token))
+
+    def _delivered(self) -> dict:
+        """What harmonized flows come from: the code and the undated tables (``shared``), and each year's delivered rows."""
+        undated = [table_path(self.base, t) for t in INPUT_SCHEMAS if t not in DELIVERED]
+        return {
+            "version": self.version,
+            "shared": f"{input_fingerprint(self.spark, undated)}-{code_version()}",
+            "years": year_digests([(getattr(self.tables, t), year) for t, year in DELIVERED.items()]),
+        }
+
+    @staticmethod
+    def _changed_years(before: dict, now: dict) -> list[int]:
+        """Years whose delivered rows differ, years that came or went included."""
+        old, new = before["years"], now["years"]
+        return sorted(int(y) for y in old.keys() | new.keys() if old.get(y) != new.get(y))
+
+    def _harmonize_years(self, years: list[int]) -> None:
+        """Harmonize the deliveries of ``years`` alone and replace their partitions."""
+        some = {t: getattr(self.tables, t).where(F.col(year).isin(years)) for t, year in DELIVERED.items()}
+        pipeline = TradePipeline(self.tables.replace(**some), self.rules)
+        write_harmonized(pipeline, self.store.path(VALUED), self.store.path(HARMONIZED), years)
 
     def final_token(self) -> str:
         if FINAL in self._tokens:
@@ -241,18 +278,19 @@ class StagedRun:
         since the tariff fill crosses years.
         """
         year = int(year)
-        t = self.tables
-        one = t.replace(
-            trade_flows=t.trade_flows.where(F.col("batch_year") == year),
-            tariff_lines=t.tariff_lines.where(F.col("batch_year") == year),
-            freight_rates=t.freight_rates.where(F.col("year") == year),
-        )
-        before = self._current(HARMONIZED)
+        m, now = self._current(HARMONIZED), self._delivered()
+        before = json.loads(m["detail"]) if m is not None else {}
         self._begin_rerun(HARMONIZED)
-        write_harmonized(TradePipeline(one, self.rules), self.store.path(VALUED), self.store.path(HARMONIZED), [year])
+        self._harmonize_years([year])
         self._tokens.clear()
-        if before is not None:
-            self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=before.get("detail", "")))
+        if before.get("shared") == now["shared"]:
+            # Other years keep the digests they were computed from; if one of them has changed too, the next run sees it.
+            others = [y for y in self._changed_years(before, now) if y != year]
+            before["years"][str(year)] = now["years"].get(str(year))
+            before["version"] = "" if others else self.version
+            self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=json.dumps(before)))
+            if others:
+                self._tokens.clear()
         return self._read(HARMONIZED, HARMONIZED_COLUMNS).where(F.col("year") == year)
 
     def run(self) -> DataFrame:

@@ -6,12 +6,12 @@ table partitioned by year, in the shared checkpoint folder, and read back.
 That also cuts the lineage between stages: a lost executor only costs the
 tasks of the stage that is running.
 
-A folder of stage tables belongs to one set of input files (path, size and
-modification time), one set of rules and one version of the library code.
-Each stage records its completion in a small marker written after its data.
-A marker holds a token that names the completed run of the stage and the
-token of the stage it was computed from, so that redoing an earlier stage
-makes every later one stale.
+A folder of stage tables belongs to one input folder and one set of rules; new
+deliveries and new code bring the same tables up to date. Each stage records
+its completion in a small marker written after its data. A marker holds a
+token that names the completed run of the stage and the token of the stage it
+was computed from, so that redoing an earlier stage makes every later one
+stale. What the first stage was computed from is in its marker too.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import uuid
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +30,6 @@ from corridor.session import checkpoint_root
 
 MARKER_SCHEMA = "stage string, token string, upstream string, detail string"
 
-# Markers this process has read or written, by path. A marker only changes
-# through ``mark`` and ``invalidate``, which update this too, so one process
-# reads each marker from storage once.
-_KNOWN_MARKERS: dict[str, dict | None] = {}
-
-
 @lru_cache(maxsize=1)
 def code_version() -> str:
     """Digest of the library's own source files, so that a code change invalidates stored stages."""
@@ -66,6 +60,18 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1(f"{row['n']}:{row['x']}".encode()).hexdigest()[:16]
 
 
+def year_digests(facts: list[tuple[DataFrame, str]]) -> dict[str, str]:
+    """A digest of the rows of each year over tables given with their year column, whatever the row order."""
+    hashed = [
+        df.select(F.col(year).cast("int").alias("year"), F.xxhash64(F.lit(i), *df.columns).cast("decimal(38,0)").alias("hash"))
+        for i, (df, year) in enumerate(facts)
+    ]
+    rows = reduce(DataFrame.unionAll, hashed).where("year IS NOT NULL").groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hash").alias("x")
+    )
+    return {str(r["year"]): f"{r['n']}:{r['x']}" for r in rows.collect()}
+
+
 def new_token() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -76,12 +82,11 @@ class StageStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, dict | None] = {}  # markers read or written, so that one run reads each once
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, inputs: list[str], rules: Rules, root: str | None = None) -> "StageStore":
-        digest = hashlib.sha1(
-            f"{input_fingerprint(spark, inputs)}|{rules!r}|{code_version()}".encode()
-        ).hexdigest()[:16]
+    def for_inputs(cls, spark: SparkSession, base: str, rules: Rules, root: str | None = None) -> "StageStore":
+        digest = hashlib.sha1(f"{base}|{rules!r}".encode()).hexdigest()[:16]
         base = (root or f"{checkpoint_root(spark)}/corridor-store").rstrip("/")
         return cls(spark, f"{base}/{digest}")
 
@@ -94,32 +99,29 @@ class StageStore:
     def marker(self, stage: str) -> dict | None:
         """The marker of ``stage``'s last completion, or None if it never completed."""
         path = self._marker(stage)
-        if _KNOWN_MARKERS.get(path) is not None:
-            return _KNOWN_MARKERS[path]
+        if self._known.get(path) is not None:
+            return self._known[path]
         try:
             rows = self.spark.read.schema(MARKER_SCHEMA).json(path).collect()
         except AnalysisException:
             return None
         found = rows[0].asDict() if rows else None
-        _KNOWN_MARKERS[path] = found
+        self._known[path] = found
         return found
 
-    def mark(self, stage: str, upstream: str = "", detail: str = "") -> str:
-        """Record ``stage`` as complete and return its new token.
+    def mark(self, stage: str, upstream: str = "", detail: str = "", token: str | None = None) -> str:
+        """Record ``stage`` as complete and return its token, a new one unless given.
 
         Called only after the stage's data is written, so a run stopped
         mid-stage leaves the previous marker (or none) and the stage is redone.
         """
-        token = new_token()
+        token = token or new_token()
         marker = self.spark.createDataFrame([(stage, token, upstream, detail)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
-        _KNOWN_MARKERS[self._marker(stage)] = {"stage": stage, "token": token, "upstream": upstream, "detail": detail}
+        self._known[self._marker(stage)] = {"stage": stage, "token": token, "upstream": upstream, "detail": detail}
         return token
 
     def invalidate(self, stage: str) -> None:
         """Mark ``stage`` as not complete, by overwriting its marker with an empty one."""
         self.spark.createDataFrame([], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(self._marker(stage))
-        _KNOWN_MARKERS[self._marker(stage)] = None
-
-    def read(self, stage: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(stage))
+        self._known[self._marker(stage)] = None

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins at run time:
@@ -27,10 +24,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Shuffle partitions before adaptive execution merges small ones. It merges
+# but never adds any to an aggregation, so a cluster starts with many.
+LOCAL_PARTITIONS = 8
+CLUSTER_PARTITIONS = 4000
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def build_session(
-    master: str = "local[*]", app: str = "corridor", shuffle_partitions: int = 8, driver_memory: str = "16g", **conf
+    master: str = "local[*]", app: str = "corridor", shuffle_partitions: int | None = None, driver_memory: str = "16g", **conf
 ) -> SparkSession:
     """A session with the recommended settings; extra settings override them."""
+    shuffle_partitions = shuffle_partitions or (LOCAL_PARTITIONS if is_local(master) else CLUSTER_PARTITIONS)
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -44,9 +53,10 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream progress.
 
-    It is the cluster's ``spark.checkpoint.dir``. Where that is unset, a folder
-    under the session's warehouse location is used and registered as the
-    checkpoint directory, so that ``DataFrame.checkpoint`` writes there too.
+    It is the cluster's ``spark.checkpoint.dir``; a cluster without one is an
+    error, since executors do not share local folders. A local session without
+    one uses a folder under its warehouse location, registered as the checkpoint
+    directory, so that ``DataFrame.checkpoint`` writes there too.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -54,18 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not is_local(sc.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     root = f"{warehouse}/corridor-checkpoints"
     sc.setCheckpointDir(root)
     return root
-
-
-def input_tag(path: str) -> str:
-    """A short stable name for an input folder, used to keep runs on different inputs apart."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
-
-
-def work_folder(spark: SparkSession, job: str, inputs: str) -> str:
-    """Stable working folder of one job over one input folder, under the shared root."""
-    return f"{checkpoint_root(spark)}/{job}-{input_tag(inputs)}"
-

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from corridor.plans import queries, runs, store
+from corridor.plans import queries, runs
 from corridor.plans.compare import diff_rows
 from corridor.operators.tariffs import FINAL_COLUMNS
 from corridor.operators.valuation import HARMONIZED_COLUMNS
@@ -14,7 +14,7 @@ from corridor.plans.runs import FINAL, HARMONIZED, SCORES, StagedRun
 from corridor.sources.writers import clear_partitions, read_partitioned, replace_partitions
 from corridor.streaming.deliveries import HarmonizeStream, stream_quarantine_flows
 
-from conftest import data_dir
+from conftest import TABLES, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,6 @@ def test_stopped_partial_rerun_is_repaired(spark, small, reference_run, scratch_
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(runs, "replace_partitions", stop)
         rerun(run)
-    monkeypatch.setattr(store, "_KNOWN_MARKERS", {})
     assert diff_rows(StagedRun(spark, small, root=scratch_dir).run().toPandas(), expected) == []
 
 
@@ -109,6 +108,34 @@ def test_new_batch_twice_keeps_one_copy(spark, small, reference_run, scratch_dir
     assert first == second == run0.harmonized().where("year = 2022").count()
 
 
+def test_new_delivery_leaves_other_years_alone(spark, small, scratch_dir):
+    base, root = os.path.join(scratch_dir, "input"), os.path.join(scratch_dir, "store")
+    for t in TABLES:
+        rows = spark.read.parquet(f"{small}/{t}.parquet")
+        rows = rows.where("batch_year < 2022") if t == "trade_flows" else rows
+        rows.write.parquet(f"{base}/{t}.parquet")
+
+    def files(run):
+        """Data files of the harmonized flows by year."""
+        found = run.harmonized().select("year", F.input_file_name().alias("file")).distinct().collect()
+        return {(r["year"], r["file"]) for r in found}
+
+    first = files(StagedRun(spark, base, root=root))
+    assert {y for y, _ in first} == set(range(2016, 2022))
+    late = spark.read.parquet(f"{small}/trade_flows.parquet").where("batch_year = 2022")
+    late.write.mode("append").parquet(f"{base}/trade_flows.parquet")
+    run = StagedRun(spark, base, root=root)
+    added = run.harmonize_new_batch(2022).count()
+    second = files(StagedRun(spark, base, root=root))
+    assert added > 0 and first == {f for f in second if f[0] != 2022}
+    # Without being told the year, a run finds it by itself.
+    late.limit(50).write.mode("append").parquet(f"{base}/trade_flows.parquet")
+    run = StagedRun(spark, base, root=root)
+    assert first == {f for f in files(run) if f[0] != 2022} and files(run) != second
+    clean = StagedRun(spark, base, root=os.path.join(scratch_dir, "clean"))
+    assert diff_rows(run.harmonized().toPandas(), clean.harmonized().toPandas()) == []
+
+
 def test_stream_replay_does_not_duplicate(spark, small, scratch_dir):
     out = os.path.join(scratch_dir, "stream")
     first = HarmonizeStream(spark, small, out).run().count()
