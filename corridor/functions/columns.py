@@ -3,7 +3,7 @@ expressions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,15 @@ def rank_caption(rank, level: str) -> Column:
     return F.when(rank == 1, F.lit(f"Most exported {level} product")).otherwise(
         F.concat(rank.cast("string"), ordinal_suffix(rank), F.lit(tail))
     )
+
+
+def split_ready(aggregate: DataFrame, column: str) -> DataFrame:
+    """An aggregate whose join on its own keys adaptive execution can split.
+
+    Spark joins an aggregate right where it was computed, without a shuffle in
+    between, and then leaves a hot key of the other side in one task. Writing
+    the string key ``column`` as an expression hides that the rows are already
+    in place, so they get a shuffle of their own. Only the aggregate, one row
+    per key, is moved once more.
+    """
+    return aggregate.withColumn(column, F.concat(column, F.lit("")))

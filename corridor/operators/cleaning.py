@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
-from corridor.functions.columns import heading, period_matches
+from corridor.functions.columns import heading, period_matches, split_ready
 from corridor.functions.countries import drop_members, is_member, rename_countries
-from corridor.sources.readers import load_raw_flows
 
 # Reasons, in the order they are tested; a row gets the first that applies.
 REJECT_REASONS = ("bad_period", "null_country", "excluded_country", "bad_measure", "no_freight")
@@ -34,12 +33,8 @@ def clean_flows(raw_flows: DataFrame, aliases: DataFrame, groups: DataFrame, rul
 
 def rated_keys(rates: DataFrame) -> DataFrame:
     """Distinct (exporter, importer, year, hs4) that have a usable freight rate."""
-    return (
-        rates.where(F.col("freight").isNotNull())
-        .select("exporter", "importer", "year", "hs4")
-        .distinct()
-        .withColumn("_rated", F.lit(True))
-    )
+    keys = rates.where(F.col("freight").isNotNull()).select("exporter", "importer", "year", "hs4").distinct()
+    return split_ready(keys, "hs4").withColumn("_rated", F.lit(True))
 
 
 def classify_flows(
@@ -116,10 +111,6 @@ def freight_coverage(clean: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def load_and_clean(trade_flows: DataFrame, aliases: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return clean_flows(load_raw_flows(trade_flows), aliases, groups, rules)
-
-
 def _spellings(df: DataFrame, source: str) -> DataFrame:
     """(source, raw_name, rows): occurrences of each name as exporter plus as importer."""
     names = df.select(F.explode(F.array("exporter", "importer")).alias("raw_name")).where(
@@ -154,17 +145,10 @@ def country_name_audit(
         "harmonized", F.coalesce(F.col("_alias_name"), F.col("raw_name"))
     )
     named = is_member(named, groups, "raw_name", rules.excluded_group, "excluded")
-    present = named.select("source", "harmonized").distinct()
-    out = named
-    for s in sources:
-        flag = f"in_{s}"
-        names = present.where(F.col("source") == s).select(
-            F.col("harmonized").alias(f"_{flag}_name"), F.lit(True).alias(flag)
-        )
-        out = out.join(names, out["harmonized"] == F.col(f"_{flag}_name"), "left").withColumn(
-            flag, F.coalesce(F.col(flag), F.lit(False))
-        ).drop(f"_{flag}_name")
-    return out.select(
+    # All spellings of one harmonized name: a few rows, each counted above.
+    spellings = Window.partitionBy("harmonized")
+    flags = {f"in_{s}": F.max(F.col("source") == s).over(spellings) for s in sources}
+    return named.withColumns(flags).select(
         "source", "raw_name", "harmonized", F.col("rows").cast("bigint").alias("rows"),
         "excluded", "in_flows", "in_tariffs", "in_freight",
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
+from corridor.functions.columns import split_ready
 from corridor.functions.countries import rename_countries, with_flags
 
 TARIFF_LINE_COLUMNS = ["line_id", "exporter", "importer", "year", "hs", "tau"]
@@ -60,7 +61,7 @@ def impute_bloc_tariff(zeroed: DataFrame, groups: DataFrame, rules: Rules = DEFA
     )
     needs = F.col("tau").isNull() & F.col("_i_customs_union")
     return (
-        df.join(means, key, "left")
+        df.join(split_ready(means, "hs"), key, "left")
         .withColumn("tau", F.when(needs, F.col("_bloc_mean")).otherwise(F.col("tau")))
         .select(*TARIFF_LINE_COLUMNS)
     )
@@ -101,12 +102,6 @@ def dedupe_tariff_lines(renamed: DataFrame) -> DataFrame:
     )
 
 
-def repaired_tariffs(lines: DataFrame, aliases: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Loaded tariff lines to one percent tariff per key (rename, zero, impute, first line)."""
-    zeroed = zero_bloc_tariffs(renamed_tariff_lines(lines, aliases, rules), groups, rules)
-    return repair_tariffs(impute_bloc_tariff(zeroed, groups, rules))
-
-
 LANE_PRODUCT = ["exporter", "importer", "hs6"]
 
 

@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
-from corridor.functions.columns import heading
+from corridor.functions.columns import heading, split_ready
 from corridor.functions.countries import is_member
 
 VALUED_COLUMNS = [
     "exporter", "importer", "year", "hs6", "hs6_desc", "primary_value", "freight", "tau", "fob", "kg",
 ]
 
-# (prefix of the two total columns, grouping keys), in the order of the output.
-WORLD_TOTALS = (
-    ("exp_prod{m}_toworld", ("exporter", "year", "hs6")),
-    ("imp_prod{m}_fromworld", ("importer", "year", "hs6")),
-    ("exp_total{m}_toworld", ("exporter", "year")),
-    ("imp_total{m}_fromworld", ("importer", "year")),
-    ("exp_total{m}_toimp", ("exporter", "importer", "year")),
-)
-
-TOTAL_COLUMNS = [name.format(m=m) for name, _ in WORLD_TOTALS for m in ("value", "kg")]
+TOTAL_COLUMNS = [
+    "exp_prodvalue_toworld", "exp_prodkg_toworld",
+    "imp_prodvalue_fromworld", "imp_prodkg_fromworld",
+    "exp_totalvalue_toworld", "exp_totalkg_toworld",
+    "imp_totalvalue_fromworld", "imp_totalkg_fromworld",
+    "exp_totalvalue_toimp", "exp_totalkg_toimp",
+]
 
 HARMONIZED_COLUMNS = VALUED_COLUMNS + TOTAL_COLUMNS
 
@@ -54,7 +51,8 @@ def value_flows(
         "exporter", "importer", "year", "hs4", F.col("freight").alias("_rate")
     )
     df = clean.withColumn("hs4", heading("hs6")).join(usable, ["exporter", "importer", "year", "hs4"], "inner")
-    df = df.join(tariffs.select("exporter", "importer", "year", "hs6", "tau"), ["exporter", "importer", "year", "hs6"], "left")
+    taus = split_ready(tariffs.select("exporter", "importer", "year", "hs6", "tau"), "hs6")
+    df = df.join(taus, ["exporter", "importer", "year", "hs6"], "left")
     df = is_member(df, groups, "importer", rules.fob_reporter_group, "_fob_reporter")
     fob, freight = split_value(F.col("_fob_reporter"))
     return df.withColumn("fob", fob).withColumn("freight", freight).select(*VALUED_COLUMNS)
@@ -67,11 +65,9 @@ def add_world_totals(valued: DataFrame) -> DataFrame:
     Every total is an aggregation, combined map-side, joined back to the
     flows; none is a window, since one country, product and year (or one
     exporter) may hold a large share of all rows and a window would put it
-    in one task. The product totals are bounded by countries times products
-    times years and are shuffle-joined, so adaptive execution can broadcast
-    them when small and split a hot key when large. The country and lane
-    totals are bounded by the number of countries squared times the years;
-    they come from one lane aggregate and are broadcast.
+    in one task. The country totals come from the lane totals and are joined
+    to them first, so the flows are joined three times. Adaptive execution
+    broadcasts the totals when they are small and splits a hot key when not.
     """
     exp_product = valued.groupBy("exporter", "year", "hs6").agg(
         F.sum("fob").alias("exp_prodvalue_toworld"), F.sum("kg").alias("exp_prodkg_toworld")
@@ -90,12 +86,11 @@ def add_world_totals(valued: DataFrame) -> DataFrame:
         F.sum("exp_totalvalue_toimp").alias("imp_totalvalue_fromworld"),
         F.sum("exp_totalkg_toimp").alias("imp_totalkg_fromworld"),
     )
+    lanes = lanes.join(exporters, ["exporter", "year"]).join(importers, ["importer", "year"])
     out = (
-        valued.join(exp_product, ["exporter", "year", "hs6"], "left")
-        .join(imp_product, ["importer", "year", "hs6"], "left")
-        .join(F.broadcast(exporters), ["exporter", "year"], "left")
-        .join(F.broadcast(importers), ["importer", "year"], "left")
-        .join(lanes, ["exporter", "importer", "year"], "left")
+        valued.join(split_ready(exp_product, "hs6"), ["exporter", "year", "hs6"], "left")
+        .join(split_ready(imp_product, "hs6"), ["importer", "year", "hs6"], "left")
+        .join(split_ready(lanes, "exporter"), ["exporter", "importer", "year"], "left")
     )
     return out.select(*HARMONIZED_COLUMNS)
 

@@ -404,11 +404,11 @@ def stream_quarantine_flows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_harmonize_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Harmonized flows built from the deliveries as they stream in, one closed year at a time."""
+    """Harmonized flows built from the deliveries as they stream in, year by year."""
     from corridor.streaming.deliveries import stream_harmonize_batches as run_stream
 
     run = staged_run(spark, base)
-    return run_stream(spark, base, run.store.path(f"stream_harmonize/{run.version}"))
+    return run_stream(spark, base, run.store.path("stream_harmonize"))
 
 
 # Every query of this module: the public functions defined here.

@@ -21,6 +21,15 @@ def _without(schema: StructType, column: str) -> StructType:
     return StructType([f for f in schema.fields if f.name != column])
 
 
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the rows of one value side by side, in tasks of about equal size.
+
+    Without this every task writes a file for every value it holds; with it the
+    number of files of a partition follows its size.
+    """
+    return df.hint("rebalance", column)
+
+
 def clear_partitions(df: DataFrame, path: str, values: Iterable[int], column: str = "year") -> None:
     """Overwrite the partitions ``column=value`` of ``path`` with empty ones."""
     spark = df.sparkSession
@@ -36,7 +45,7 @@ def replace_table(df: DataFrame, path: str, column: str = "year") -> None:
     overwrite replaces all of them, and a value without rows leaves none.
     """
     (
-        df.write.mode("overwrite")
+        gathered(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(column)
         .parquet(path)
@@ -49,13 +58,12 @@ def replace_partitions(
     """Write ``df`` partitioned by ``column``, replacing only the partitions it covers.
 
     With ``values``, each listed partition is emptied first, so a listed value
-    without rows in ``df`` ends up empty instead of keeping stale rows. The
-    data write sorts nothing; each task writes the partitions of its rows.
+    without rows in ``df`` ends up empty instead of keeping stale rows.
     """
     if values is not None:
         clear_partitions(df, path, values, column)
     (
-        df.write.mode("overwrite")
+        gathered(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

@@ -12,7 +12,7 @@ from corridor.operators.tariffs import FINAL_COLUMNS
 from corridor.operators.valuation import HARMONIZED_COLUMNS
 from corridor.plans.runs import FINAL, HARMONIZED, SCORES, StagedRun
 from corridor.sources.writers import clear_partitions, read_partitioned, replace_partitions
-from corridor.streaming.deliveries import HarmonizeStream, stream_quarantine_flows
+from corridor.streaming.deliveries import HarmonizeStream, delivery_stream, stream_quarantine_flows
 
 from conftest import TABLES, data_dir
 
@@ -180,18 +180,30 @@ def test_plans_use_no_python_udf_or_cartesian_product(spark, small):
             assert bad not in plan, (name, bad)
 
 
-def test_stream_closes_years_as_later_deliveries_arrive(spark, small, scratch_dir):
-    deliveries = os.path.join(scratch_dir, "deliveries")
-    flows = spark.read.parquet(os.path.join(small, "trade_flows.parquet"))
-    years = sorted(r["batch_year"] for r in flows.select("batch_year").distinct().collect())
-    for y in years:
-        # One file per delivery year, added in delivery order.
-        flows.where(F.col("batch_year") == y).coalesce(1).write.mode("append").parquet(deliveries)
-    from corridor.streaming.deliveries import delivery_stream
-
-    out = os.path.join(scratch_dir, "stream-by-year")
-    got = HarmonizeStream(spark, small, out).run(delivery_stream(spark, deliveries)).toPandas()
-    expected = queries.harmonize_flows(spark, small).toPandas()
-    assert diff_rows(got, expected) == []
-    closings = [d for d in os.listdir(os.path.join(out, "_progress", "closed")) if d.startswith("years-")]
-    assert len(closings) == len(years)
+def test_stream_writes_each_year_once_and_adds_late_rows(spark, small, scratch_dir, monkeypatch):
+    """Files of mixed years, then a late file after a restart; only years with new rows are harmonized."""
+    deliveries, out = os.path.join(scratch_dir, "deliveries"), os.path.join(scratch_dir, "stream")
+    flows = spark.read.parquet(os.path.join(small, "trade_flows.parquet")).withColumn("_late", F.crc32("exporter") % 5 == 0)
+    late = flows.where("_late AND batch_year = 2019")
+    first = [flows.where("batch_year <= 2018 AND NOT _late"), flows.where("batch_year >= 2019 AND NOT _late"),
+             flows.where("_late AND batch_year <> 2019")]
+    worked = []
+    harmonize = HarmonizeStream.harmonize_years
+    monkeypatch.setattr(HarmonizeStream, "harmonize_years", lambda self, todo: (worked.append(sorted(todo)), harmonize(self, todo)))
+
+    def deliver(rows):
+        rows.drop("_late").coalesce(1).write.mode("append").parquet(deliveries)
+        return HarmonizeStream(spark, small, out).run(delivery_stream(spark, deliveries, 1))
+
+    for rows in first[:2]:
+        rows.drop("_late").coalesce(1).write.mode("append").parquet(deliveries)
+    deliver(first[2])
+    written = [y for years in worked for y in years]
+    assert set(written) == set(range(2016, 2023)) and max(map(written.count, written)) <= 2
+    worked.clear()
+    got = deliver(late).toPandas()
+    assert worked == [[2019]]
+    assert diff_rows(got, queries.harmonize_flows(spark, small).toPandas()) == []
+    worked.clear()
+    HarmonizeStream(spark, small, out).run(delivery_stream(spark, deliveries, 1))
+    assert worked == []
