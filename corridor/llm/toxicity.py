@@ -169,10 +169,12 @@ def fit_words(toxic: dict[str, int], clean: dict[str, int], landmarks: int = LAN
 def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     """Words that set toxic documents apart, and words of clean ones, from rows (text, toxic), with their numbers of documents.
 
-    A word is taken as toxic if no clean document has it and it holds a
-    sequence of GRAM letters that is far more frequent in toxic documents.
-    Clean words with such a sequence are the hard cases and come first; the
-    others are the most frequent ones.
+    A word is taken as toxic if it is far more frequent in toxic documents, or
+    in no clean one, and holds a sequence of GRAM letters that is far more
+    frequent there too; a word of up to GRAM letters needs no such sequence.
+    Shares of documents are compared, so a quoted insult or a wrong label does
+    not make a word clean. Clean words with such a sequence are the hard cases
+    and come first; the others are the most frequent ones.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,16 +197,18 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int]]
     counted = labelled.select("text", "toxic").mapInArrow(count, "word string, whole boolean, toxic long, clean long")
     counted = settled(counted.groupBy("word", "whole").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     more = F.log((F.col("toxic") / sizes[1] + 1e-9) / ((F.col("clean") + 0.5) / sizes[0]))
-    telling = counted.where(~F.col("whole") & (F.col("toxic") >= 3) & (more > 3) & (F.col("clean") * 100 < F.col("toxic")))
+    frequent = (F.col("toxic") >= 3) & (more > 3) & (F.col("clean") / sizes[0] * 100 < F.col("toxic") / sizes[1])
+    telling = counted.where(~F.col("whole") & frequent)
     telling = [r["word"] for r in telling.orderBy(F.desc(F.col("toxic") * more), "word").limit(2000).collect()]
     words = counted.where("whole")
     holds = F.col("word").rlike("|".join(telling)) if telling else F.lit(False)
+    insult = (frequent & (holds | (F.length("word") <= GRAM))) | (holds & (F.col("clean") == 0))
 
     def taken(rows: DataFrame, label: str, *order: Column) -> dict[str, int]:
         first = rows.orderBy(*order, F.desc(label), F.xxhash64("word")).limit(TRAINING_WORDS)
         return {r["word"]: r[label] for r in first.select("word", label).collect()}
 
-    return taken(words.where(holds & (F.col("clean") == 0)), "toxic"), taken(words.where("clean > 0"), "clean", F.desc(holds))
+    return taken(words.where(insult), "toxic"), taken(words.where(~insult & (F.col("clean") > 0)), "clean", F.desc(holds))
 
 
 class WordScores:

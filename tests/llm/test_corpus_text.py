@@ -183,6 +183,18 @@ def test_toxicity_on_unseen_documents(spark):
     assert right >= 95 and found[900].predicted == found[901].predicted == 1 and found[902].predicted == found[903].predicted == 0
 
 
+def test_insults_survive_a_wrong_label(spark):
+    insults = ["zorgluk", "zog"]  # stand for insults
+    rows = [(f"{some_words(60, i)} {' '.join(insults) if i % 4 == 0 else ''}", int(i % 4 == 0)) for i in range(300)]
+    rows[0] = (rows[0][0], 0)  # mislabelled on purpose
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    toxic, clean = toxicity.training_words(labelled)
+    assert toxic.keys() >= set(insults) and not clean.keys() & set(insults)
+    tests = [(i, f"{some_words(60, 5000 + i)} {w}") for i, w in enumerate([*insults, ""])]
+    found = toxicity.toxicity_scores(spark.createDataFrame(tests, "doc_id long, text string"), toxicity.fit_toxicity(labelled))
+    assert [r.predicted for r in found.orderBy("doc_id").collect()] == [1, 1, 0]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in [
