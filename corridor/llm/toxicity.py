@@ -141,9 +141,16 @@ def _newton(features: np.ndarray, target: np.ndarray, cost: np.ndarray, ridge: f
     return weights
 
 
-def choose_landmarks(words: list[str], count: int) -> list[str]:
-    """The first `count` words, or their beginnings, that are not much like an earlier one."""
-    words = list(dict.fromkeys(w[:LANDMARK_LETTERS] for w in words))
+def landmark_of(word: str, telling: set[str]) -> str:
+    """LANDMARK_LETTERS letters of a word, from its first telling sequence on if it has one."""
+    at = next((i for i in range(len(word) - GRAM + 1) if word[i : i + GRAM] in telling), 0)
+    at = max(0, min(at, len(word) - LANDMARK_LETTERS))
+    return word[at : at + LANDMARK_LETTERS]
+
+
+def choose_landmarks(words: list[str], count: int, telling: set[str]) -> list[str]:
+    """The first `count` words, or their telling letters, that are not much like an earlier one."""
+    words = list(dict.fromkeys(landmark_of(w, telling) for w in words))
     chosen, nearest = [], np.zeros(len(words))
     while len(chosen) < count and (nearest < 0.6).any():
         chosen.append(words[int((nearest < 0.6).argmax())])
@@ -151,14 +158,14 @@ def choose_landmarks(words: list[str], count: int) -> list[str]:
     return chosen
 
 
-def fit_words(toxic: dict[str, int], clean: dict[str, int], landmarks: int = LANDMARKS) -> Machine:
+def fit_words(toxic: dict[str, int], clean: dict[str, int], telling: set[str], landmarks: int = LANDMARKS) -> Machine:
     """Support vector machine over the Nyström features of the given words, the most frequent first; numbers of documents are weights."""
-    chosen = choose_landmarks(list(toxic), landmarks * 3 // 4)
-    chosen += choose_landmarks(list(clean), landmarks - len(chosen))
+    chosen = choose_landmarks(list(toxic), landmarks * 3 // 4, telling)
+    chosen += choose_landmarks(list(clean), landmarks - len(chosen), telling)
     among = similarity(chosen, chosen).astype(np.float64)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    features = similarity([w[:LONGEST_WORD] for w in [*toxic, *clean]], chosen) @ root
+    features = similarity([*toxic, *clean], chosen) @ root
     features = np.c_[features, np.ones(len(features))]
     target = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
     share = lambda counts, all_: all_ * np.sqrt(list(counts.values())) / np.sqrt(list(counts.values())).sum()
@@ -166,9 +173,11 @@ def fit_words(toxic: dict[str, int], clean: dict[str, int], landmarks: int = LAN
     return Machine(chosen, (root @ weights[:-1]).astype(np.float32), float(weights[-1]))
 
 
-def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    """Words that set toxic documents apart, and words of clean ones, from rows (text, toxic), with their numbers of documents.
+def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], set[str]]:
+    """Words that set toxic documents apart, and words of clean ones, from rows (text, toxic), with their numbers of documents; telling sequences.
 
+    Each part of a long word counts as a word, as in scoring: without spaces
+    between words, a word is a whole sentence.
     A word is taken as toxic if it is far more frequent in toxic documents, or
     in no clean one, and holds a sequence of GRAM letters that is far more
     frequent there too; a word of up to GRAM letters needs no such sequence.
@@ -183,7 +192,7 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int]]
             words = split_words(rows["text"])
             flat, ends = words.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.list_value_length(words).to_numpy())
             for part, toxic in zip(np.split(flat, ends[:-1]), rows["toxic"].to_pylist()):
-                distinct = {w for w in part.tolist() if len(w) >= SHORTEST_WORD}
+                distinct = {p for w in part.tolist() if len(w) >= SHORTEST_WORD for p in word_parts(w)}
                 seen[toxic].update({(w[i : i + GRAM], False) for w in distinct for i in range(len(w) - GRAM + 1)})
                 seen[toxic].update((w, True) for w in distinct)
             found = list(seen[0].keys() | seen[1].keys())
@@ -193,7 +202,7 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int]]
 
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
-        return {}, {}
+        return {}, {}, set()
     counted = labelled.select("text", "toxic").mapInArrow(count, "word string, whole boolean, toxic long, clean long")
     counted = settled(counted.groupBy("word", "whole").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     more = F.log((F.col("toxic") / sizes[1] + 1e-9) / ((F.col("clean") + 0.5) / sizes[0]))
@@ -208,7 +217,7 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int]]
         first = rows.orderBy(*order, F.desc(label), F.xxhash64("word")).limit(TRAINING_WORDS)
         return {r["word"]: r[label] for r in first.select("word", label).collect()}
 
-    return taken(words.where(insult), "toxic"), taken(words.where(~insult & (F.col("clean") > 0)), "clean", F.desc(holds))
+    return taken(words.where(insult), "toxic"), taken(words.where(~insult & (F.col("clean") > 0)), "clean", F.desc(holds)), set(telling)
 
 
 class WordScores:
@@ -261,10 +270,10 @@ def _highest(docs: DataFrame, machine: Machine) -> DataFrame:
 def fit_toxicity(labelled: DataFrame) -> Machine | None:
     """Train on all rows (text, toxic). None if a label is missing."""
     sample = settled(labelled.select("text", F.col("toxic").cast("int")))
-    toxic, clean = training_words(sample)
+    toxic, clean, telling = training_words(sample)
     if not toxic or not clean:
         return None
-    machine = fit_words(toxic, clean)
+    machine = fit_words(toxic, clean, telling)
     seen = _highest(sample, machine).toPandas()
     target = seen["toxic"].to_numpy() == 1
     # Log odds by logistic regression on one value, both labels with equal weight.

@@ -188,13 +188,23 @@ def test_insults_survive_a_wrong_label(spark):
     rows = [(f"{some_words(60, i)} {' '.join(insults) if i % 4 == 0 else ''}", int(i % 4 == 0)) for i in range(300)]
     rows[0] = (rows[0][0], 0)  # mislabelled on purpose
     labelled = spark.createDataFrame(rows, "text string, toxic int")
-    toxic, clean = toxicity.training_words(labelled)
+    toxic, clean, _ = toxicity.training_words(labelled)
     assert toxic.keys() >= set(insults) and not clean.keys() & set(insults)
     tests = [(i, f"{some_words(60, 5000 + i)} {w}") for i, w in enumerate([*insults, ""])]
     found = toxicity.toxicity_scores(spark.createDataFrame(tests, "doc_id long, text string"), toxicity.fit_toxicity(labelled))
     assert [r.predicted for r in found.orderBy("doc_id").collect()] == [1, 1, 0]
 
 
+def test_insults_in_text_without_spaces(spark):
+    def sentence(seed, insult):
+        return some_words(12, seed).replace(" ", "") + insult + some_words(2, seed + 5000).replace(" ", "")
+
+    rows = [(i, sentence(i, "zorgluk" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]  # stands for an insult
+    machine = toxicity.fit_toxicity(spark.createDataFrame([r[1:] for r in rows[:300]], "text string, toxic int"))
+    found = toxicity.toxicity_scores(spark.createDataFrame([r[:2] for r in rows[300:]], "doc_id long, text string"), machine).collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in found) >= 95
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in [
