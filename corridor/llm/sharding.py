@@ -8,6 +8,8 @@ one language, source and length thus end up together.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,18 @@ SHARDS = 40
 ROW_BYTES = 16  # beside the text
 
 
-def _position(name: str) -> Column:
-    """A number that sorts like the first seven bytes of a string; null comes first."""
-    start = F.rpad(F.col(name).cast("binary"), 7, F.lit(b"\x00"))
-    return F.coalesce(F.conv(F.hex(start), 16, 10).cast("double") + 1, F.lit(0.0))
+def _key(name: str) -> Column:
+    """Bytes that sort like a string; null comes first."""
+    return F.coalesce(F.concat(F.lit(b"\x01"), F.col(name).cast("binary")), F.lit(b""))
+
+
+def _width(low: bytes | float, high: bytes | float) -> float:
+    """How far apart two values are; of strings, only what follows their common start counts."""
+    if not isinstance(low, (bytes, bytearray)):
+        return high - low
+    same = len(os.path.commonprefix([bytes(low), bytes(high)]))
+    first, last = (int.from_bytes(bytes(x[same : same + 7]).ljust(7, b"\x00")) for x in (low, high))
+    return float(last - first) or float(len(high) > len(low))
 
 
 def kd_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -33,20 +43,20 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     where the sizes allow it. An empty table gives no rows.
     """
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
-    at = F.array(_position("lang"), _position("source"), F.log2(size.cast("double")))
+    at = {"at0": _key("lang"), "at1": _key("source"), "at2": F.log2(size.cast("double"))}
     crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     boxed = settled(
-        with_row_key(docs).select("doc_id", *ROW_KEY, size.alias("size"), crc.alias("text_crc32"), at.alias("at"), F.lit(0).alias("shard"))
+        with_row_key(docs).select("doc_id", *ROW_KEY, size.alias("size"), crc.alias("text_crc32"), *[c.alias(n) for n, c in at.items()], F.lit(0).alias("shard"))
     )
     dimensions = range(3)
     # A box is named by its first shard; the driver holds only one entry for each box.
     boxes, scale = {0: shards}, None
     while max(boxes.values()) > 1:
-        edges = [f(F.col("at")[d]).alias(f"{n}{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]
+        edges = [f(f"at{d}").alias(f"{n}{d}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]
         found = {r["shard"]: r for r in boxed.groupBy("shard").agg(F.sum("size").alias("bytes"), *edges).collect()}
         if not found:
             break
-        width = {b: [r[f"high{d}"] - r[f"low{d}"] for d in dimensions] for b, r in found.items()}
+        width = {b: [_width(r[f"low{d}"], r[f"high{d}"]) for d in dimensions] for b, r in found.items()}
         scale = scale or [w or 1.0 for w in width[0]]
         axis, cut, right = [0] * shards, [2**62] * shards, [0] * shards
         for box, count in list(boxes.items()):
@@ -57,12 +67,11 @@ def kd_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                     axis[box] = max(dimensions, key=lambda d: width[box][d] / scale[d])
                     cut[box] = found[box]["bytes"] * (count // 2) // count
         chosen = lambda values: F.array(*map(F.lit, values))[F.col("shard")]
-        ordered = running_totals(
-            boxed.withColumn("along", F.col("at")[chosen(axis)]), ["shard"], [F.col("along"), F.col("_text_hash"), F.col("_id_hash")], "size", "before"
-        )
+        along = [F.when(chosen(axis) == d, F.col(f"at{d}")) for d in dimensions]
+        ordered = running_totals(boxed, ["shard"], [*along, F.col("_text_hash"), F.col("_id_hash")], "size", "before")
         left = F.col("before") + F.col("size") / 2 <= chosen(cut)
-        boxed = ordered.withColumn("shard", F.when(left, F.col("shard")).otherwise(chosen(right))).drop("along", "before")
-    one = boxed.withColumn("one", F.lit(1).cast("long"))
+        boxed = ordered.withColumn("shard", F.when(left, F.col("shard")).otherwise(chosen(right))).drop("before")
+    one = boxed.drop(*at).withColumn("one", F.lit(1).cast("long"))
     placed = running_totals(one, ["shard"], [F.col("_text_hash"), F.col("_id_hash")], "one", "slot")
     return placed.select("doc_id", *ROW_KEY, "size", "text_crc32", "shard", "slot")
 

@@ -36,6 +36,14 @@ def test_shards_have_equal_bytes(spark):
     assert sharding.kd_shards(docs.limit(0)).count() == 0
 
 
+def test_shards_separate_sources_with_a_common_start(spark):
+    starts = ["https://www.example.org/a", "https://www.example.org/b", "http://example.org/c", "http://example.org/d"]
+    rows = [(i, f"{i:05d}" * 20, "en", starts[i % 4]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = sharding.kd_shards(docs, 4).join(docs.select("doc_id", "source"), "doc_id")
+    assert found.select("shard", "source").distinct().count() == 4
+
+
 def read_back(table):
     chats = chat_format.format_chats(chat_format.canonical_turns(table))
     return [[tuple(t) for t in r.turns] for r in chats.select(chat_format.read_turns(chat_format.formatted_text()).alias("turns")).collect()]
