@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,3 +76,40 @@ def running_totals(df: DataFrame, groups: list[str], order: list[Column], value:
     starts = totals.select("_group", "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
     joined = parts.join(starts, ["_group", "_range"])
     return joined.withColumn(out, F.col(out) + F.col("_start")).select(*df.columns, out)
+
+
+def byte_classes(separators: str) -> np.ndarray:
+    """For each byte, whether it belongs to a term: all but those in `separators`, a set for a bytes pattern."""
+    return np.array([not re.fullmatch(f"[{separators}]".encode(), bytes([b]), re.DOTALL) for b in range(256)])
+
+
+WORD_BYTES = byte_classes(r"\x20\x09-\x0D")
+SMALL_LETTERS = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
+
+def split_terms(texts: pa.Array, in_term: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """All terms of `texts` in a row, with only A-Z made small, and the number of terms of each text.
+
+    A term is an unbroken run of bytes marked in `in_term`. Bytes above 127 are
+    always marked, so no character is cut. Null texts have no terms.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    kept = in_term[data]
+    first = kept.copy()
+    first[1:] &= ~kept[:-1]
+    starts = ends[:-1][np.diff(ends) > 0]
+    first[starts] = kept[starts]
+    before = np.r_[0, np.cumsum(first)]
+    at = np.r_[np.flatnonzero(first[kept]), kept.sum()].astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(SMALL_LETTERS[data[kept]]))
+    return terms, np.diff(before[ends])
+
+
+def in_parts(texts: pa.Array, most: int = 1 << 26) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts have about `most` bytes together, so that long texts don't add up in memory."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // most, prepend=0)).tolist()
+    yield from ((a, b) for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a)
