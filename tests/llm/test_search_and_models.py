@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from corridor.llm import lexical_search
+from corridor.llm import lexical_search, source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, term string, index string"
 
@@ -62,3 +62,45 @@ def test_search_in_empty_tables(spark, rows):
     docs, queries = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(1, "the")], "item_id int, text string")
     for a, b in [(docs.limit(0), queries), (docs, queries.limit(0)), (docs.select("doc_id", "text").where("text = ''"), queries)]:
         assert lexical_search.search_documents(a, b).count() == 0
+
+
+def plain_divergence(rows, least=10):
+    term = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    docs = [(r[2] or "", r[3] or "", Counter(term.findall(small_letters(r[1])))) for r in rows]
+    found = set()
+    for lang in {d[0] for d in docs}:
+        own = [d for d in docs if d[0] == lang]
+        holding = Counter(t for d in own for t in d[2])
+        kept = {t for t, n in holding.items() if n >= least}
+        counts = defaultdict(Counter)
+        for _, source, c in own:
+            counts[source].update({t: n for t, n in c.items() if t in kept})
+        everywhere = sum(counts.values(), Counter())
+
+        def share(c, t):
+            return 1 + 10**9 * (c[t] + 2) // (sum(c.values()) + 2 * len(kept))
+
+        def apart(p, q):
+            return (p - q) ** 2 // (p + q)
+
+        for source, c in counts.items():
+            pairs = [(-sum(apart(share(c, t), share(o, t)) for t in kept), s) for s, o in counts.items() if s != source]
+            terms = [(-apart(share(c, t), share(everywhere, t)), t) for t in kept if c[t] and share(c, t) > share(everywhere, t)]
+            for part, ranked in (("pair", sorted(pairs)), ("term", sorted(terms)[:10])):
+                found |= {(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(ranked, 1)}
+    return found
+
+
+@pytest.mark.parametrize("terms_of_model", [20, 8_000_000])
+def test_divergence_equals_plain_sums(spark, rows, terms_of_model):
+    rows = [*rows, *[(2000 + i, None, "zz", s, "s", "t", "i") for i, s in enumerate("ab")], (2003, "ab", "e\0n", "q", "s", "t", "i")]
+    found = source_divergence.source_divergence(spark.createDataFrame(rows, SCHEMA).repartition(3), terms_of_model=terms_of_model).collect()
+    assert len(found) == len(set(found)) and {tuple(r) for r in found} == plain_divergence(rows)
+
+
+def test_divergence_of_few_documents(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert source_divergence.source_divergence(docs.limit(0)).count() == 0
+    few = [(1, "a b", "en", "x", "", "", ""), (2, "a", "en", None, "", "", ""), (3, "a", None, "x", "", "", "")]
+    found = source_divergence.source_divergence(spark.createDataFrame(few, SCHEMA)).collect()
+    assert {tuple(r) for r in found} == {("en", "x", "pair", "", 0, 1), ("en", "", "pair", "x", 0, 1)}
