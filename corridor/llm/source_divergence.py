@@ -34,6 +34,7 @@ EVERY_TERM = 2**31 - 1  # the largest vocabulary that can be asked for
 # Different terms of one model at most, kept or not. A corpus with more gets
 # several models, each for its part of the terms, so none outgrows the driver.
 TERMS_OF_MODEL = 8_000_000
+BYTES_AT_ONCE = 1 << 22
 GROUP = ["lang", "source"]
 
 
@@ -50,7 +51,7 @@ def term_vectors_input(docs: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for a, b in in_parts(rows["text"]):
+            for a, b in in_parts(rows["text"], BYTES_AT_ONCE):
                 found, sizes = split_terms(rows["text"][a:b], TERM_BYTES)
                 of_text = np.repeat(np.arange(b - a), sizes)
                 named = pc.binary_join_element_wise(rows["lang"][a:b].take(pa.array(of_text)), found, "\0")
