@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,3 +114,10 @@ def in_parts(texts: pa.Array, most: int = 1 << 26) -> Iterator[tuple[int, int]]:
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     cuts = np.flatnonzero(np.diff(sizes // most, prepend=0)).tolist()
     yield from ((a, b) for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a new compressed table in the shared checkpoint folder."""
+    path = f"{checkpoint_root(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from corridor.llm import lexical_search, source_divergence
+from corridor.llm import language_model, lexical_search, source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, term string, index string"
 
@@ -104,3 +106,67 @@ def test_divergence_of_few_documents(spark, rows):
     few = [(1, "a b", "en", "x", "", "", ""), (2, "a", "en", None, "", "", ""), (3, "a", None, "x", "", "", "")]
     found = source_divergence.source_divergence(spark.createDataFrame(few, SCHEMA)).collect()
     assert {tuple(r) for r in found} == {("en", "x", "pair", "", 0, 1), ("en", "", "pair", "x", 0, 1)}
+
+
+def test_text_probabilities(spark, rows):
+    """Counts and the plain score are exact; the model does better than it on texts that were held out."""
+    docs = spark.createDataFrame([*rows, (5000, "\x00 the new-word", "en", "a", "s", "t", "i")], SCHEMA)
+    found = language_model.text_probabilities(docs.repartition(3), F.col("doc_id") % 10 != 0).collect()
+    tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", small_letters(t)), "\n"]
+    texts = [(r.doc_id, tokens(r.text), r.doc_id is not None and r.doc_id % 10 != 0) for r in docs.collect()]
+    counts = Counter(t for _, words, training in texts if training for t in words)
+    total = sum(counts.values())
+    expected = Counter()
+    for doc_id, words, training in texts:
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
+        expected[doc_id, training, len(words), sum(w in counts for w in words), total, round(base, 6)] += 1
+    assert Counter((r.doc_id, r.training, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
+
+
+def test_model_learns_what_follows_a_word(spark):
+    """Made-up language in which each word mostly decides the next."""
+    pick = random.Random(8)
+
+    def text():
+        words = [0]
+        for _ in range(60):
+            words.append((words[-1] * 7 + 3) % 40 if pick.random() < 0.8 else min(int(pick.expovariate(0.02)), 400))
+        return " ".join(f"w{w}" for w in words)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
+    found = [r for r in language_model.text_probabilities(docs, F.col("doc_id") % 10 != 0).collect() if not r.training]
+    assert len(found) == 40 and all(r.score > r.base_score + 10 for r in found)
+
+
+def test_probabilities_add_up_to_one(spark):
+    """All texts of known words and the unknown one together have probability 1."""
+    docs = [(0, "a b a c a b"), (1, "b b c"), (2, "c a")]
+    words = ["a", "b", "c", "unknown"]
+    docs += [(10 + i, t) for i, t in enumerate(["", *words, *[f"{v} {w}" for v in words for w in words]])]
+    found = language_model.text_probabilities(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") < 10)
+    chance = {dict(docs)[r.doc_id]: 10**r.score for r in found.collect()}
+    # Each further word multiplies a text's probability by a factor of the last two words; summed over all longer texts.
+    factor = np.array([[chance[f"{v} {w}"] / chance[v] for w in words] for v in words])
+    longer = np.linalg.solve(np.eye(len(words)) - factor, np.ones(len(words)))
+    assert chance[""] + np.array([chance[w] for w in words]) @ longer == pytest.approx(1)
+
+
+def test_customers_open_tables_as_expected():
+    """Mean number of tables against the exact chances of each next customer."""
+    customers, weight, discount = 7, 1.3, 0.4
+    chances = {1: 1.0}
+    for seated in range(1, customers):
+        after = Counter()
+        for tables, p in chances.items():
+            new = weight / (seated - discount * tables + weight)
+            after[tables + 1] += p * new
+            after[tables] += p * (1 - new)
+        chances = after
+    found = language_model.seat(np.full(200_000, customers), np.full(200_000, weight), discount, np.random.default_rng(1))
+    assert found.mean() == pytest.approx(sum(t * p for t, p in chances.items()), abs=0.02)
+
+
+def test_probabilities_without_rows_or_training(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert language_model.text_probabilities(docs.limit(0), F.lit(True)).count() == 0
+    assert {(r.score, r.n_known) for r in language_model.text_probabilities(docs, F.lit(False)).collect()} == {(0.0, 0)}
