@@ -43,60 +43,68 @@ def _grouped(docs: DataFrame) -> DataFrame:
     return docs.select(*texts)
 
 
-def term_vectors_input(docs: DataFrame) -> DataFrame:
-    """lang, source and terms of each document; a term is written as language, zero character, term.
+def _named_terms(rows: pa.RecordBatch) -> Iterator[tuple[int, int, pa.Array, np.ndarray]]:
+    """Ranges of rows with all their terms, each written as language, zero character, term, and the number of terms of each row."""
+    for a, b in in_parts(rows["text"], BYTES_AT_ONCE):
+        found, sizes = split_terms(rows["text"][a:b], TERM_BYTES)
+        langs = rows["lang"][a:b].take(pa.array(np.repeat(np.arange(b - a), sizes)))
+        yield a, b, pc.binary_join_element_wise(langs, found, "\0").cast(pa.string()), sizes
 
-    Every document also has one empty term, so that a vocabulary is never empty.
-    """
+
+def term_lists(docs: DataFrame) -> DataFrame:
+    """source and terms of each document. All have one empty term more, so that a vocabulary is never empty."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for a, b in in_parts(rows["text"], BYTES_AT_ONCE):
-                found, sizes = split_terms(rows["text"][a:b], TERM_BYTES)
-                of_text = np.repeat(np.arange(b - a), sizes)
-                named = pc.binary_join_element_wise(rows["lang"][a:b].take(pa.array(of_text)), found, "\0")
-                firsts = np.cumsum(sizes) - sizes
-                order = np.insert(np.arange(len(found)), firsts, len(found))
-                terms = pa.concat_arrays([named.cast(pa.string()), pa.array(["\0"])]).take(pa.array(order))
+            for a, b, named, sizes in _named_terms(rows):
+                order = np.insert(np.arange(len(named)), np.cumsum(sizes) - sizes, len(named))
+                terms = pa.concat_arrays([named, pa.array(["\0"])]).take(pa.array(order))
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes + 1)].astype(np.int32), terms)
-                yield pa.RecordBatch.from_arrays([rows["lang"][a:b], rows["source"][a:b], lists], names=[*GROUP, "terms"])
+                yield pa.RecordBatch.from_arrays([rows["source"][a:b], lists], names=["source", "terms"])
 
-    return _grouped(docs).mapInArrow(split, "lang string, source string, terms array<string>")
+    return _grouped(docs).mapInArrow(split, "source string, terms array<string>")
 
 
-def distinct_terms(terms: DataFrame) -> int:
-    """About how many different terms the documents hold."""
+def distinct_terms(docs: DataFrame) -> int:
+    """About how many different terms the languages have together."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            yield pa.RecordBatch.from_arrays([rows["terms"].flatten().unique()], names=["term"])
+            for _, _, named, _ in _named_terms(rows):
+                yield pa.RecordBatch.from_arrays([named.unique()], names=["term"])
+
+    return _grouped(docs).mapInArrow(distinct, "term string").agg(F.approx_count_distinct("term")).first()[0]
 
-    return terms.select("terms").mapInArrow(distinct, "term string").agg(F.approx_count_distinct("term")).first()[0]
 
+def source_term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, terms_of_model: int = TERMS_OF_MODEL) -> tuple[DataFrame, DataFrame]:
+    """Counts and names of the terms that `least_documents` documents of their language hold, or more.
 
-def source_term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, terms_of_model: int = TERMS_OF_MODEL) -> DataFrame:
-    """lang, source, term and count for every term in `least_documents` documents of its language or more."""
-    spark, found = docs.sparkSession, None
-    documents = term_vectors_input(docs)
-    parts = max(1, -(-distinct_terms(documents) // terms_of_model))
-    for part in range(parts if docs.limit(least_documents).count() == least_documents else 0):
+    Counts: lang, source, term (a number) and count. Names: term, lang and name.
+    """
+    spark, documents = docs.sparkSession, term_lists(docs)
+    counts = spark.createDataFrame([], "lang string, source string, term long, count long")
+    names = spark.createDataFrame([], "term long, lang string, name string")
+    if docs.limit(least_documents).count() < least_documents:
+        return counts, names
+    parts = max(1, -(-distinct_terms(docs) // terms_of_model))
+    for part in range(parts):
         own = documents
         if parts > 1:
             mine = lambda t: (F.pmod(F.xxhash64(t), F.lit(parts)) == part) | (t == "\0")
             own = documents.withColumn("terms", F.filter("terms", mine))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=EVERY_TERM).fit(own)
-        vocabulary = model.vocabulary
-        names = pa.table({"index": pa.array(np.arange(len(vocabulary), dtype=np.int32)), "name": pa.array(vocabulary, pa.string())})
+        # A term has no zero character, so the last one ends the language.
+        langs, _, terms = zip(*(word.rpartition("\0") for word in model.vocabulary))
+        number = (part << 32) + np.arange(len(terms))
+        own_names = spark.createDataFrame(pa.table({"term": number, "lang": pa.array(langs), "name": pa.array(terms)})).where("name != ''")
         entries = model.transform(own).select("source", F.unwrap_udt("vector").alias("v"))
         entries = entries.select("source", F.inline(F.arrays_zip("v.indices", "v.values")).alias("index", "n"))
         sums = entries.groupBy("index", "source").agg(F.sum(F.col("n").cast("long")).alias("count"))
-        named = sums.join(F.broadcast(spark.createDataFrame(names)), "index").where("name != '\\0'")
-        # A term has no zero character, so the last one ends the language.
-        term = F.substring_index("name", "\0", -1)
-        lang = F.expr("left(name, length(name) - length(substring_index(name, '\\0', -1)) - 1)")
-        counts = settled(named.select(lang.alias("lang"), "source", term.alias("term"), "count"))
-        found = counts if found is None else found.union(counts)
-    return found if found is not None else spark.createDataFrame([], "lang string, source string, term string, count long")
+        sums = sums.withColumn("term", F.col("index") + F.lit(part << 32).cast("long"))
+        named = sums.join(F.broadcast(own_names.select("term", "lang")), "term")
+        counts = counts.union(settled(named.select("lang", "source", "term", "count")))
+        names = names.union(own_names)
+    return counts, names
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -124,7 +132,7 @@ def _pair_values(groups: DataFrame, entries: DataFrame) -> DataFrame:
     left = entries.select("lang", "term", "source", F.col("share").alias("p"), F.col("absent").alias("a"))
     right = entries.select("lang", "term", F.col("source").alias("item"), F.col("share").alias("q"), F.col("absent").alias("b"))
     p, q, a, b = map(F.col, "pqab")
-    both = left.join(right, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item").agg(
+    both = left.join(right.drop("lang"), "term").where("source < item").groupBy("lang", "source", "item").agg(
         F.sum(divergence(p, q) - divergence(p, b) - divergence(a, q) + divergence(a, b)).alias("value")
     )
     both = both.select("lang", F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))).alias("pair"), "value")
@@ -144,7 +152,7 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     language without common terms has pairs with value 0. Other columns are not
     read. An empty table gives no rows.
     """
-    counts = source_term_counts(docs, least_documents, terms_of_model)
+    counts, names = source_term_counts(docs, least_documents, terms_of_model)
     in_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("all_count"))
     langs = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_count").alias("all_total"))
     totals = counts.groupBy(GROUP).agg(F.sum("count").alias("total"))
@@ -155,7 +163,11 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     pairs = _pair_values(groups, entries)
     lang_share = share(F.col("all_count"), F.col("all_total"), F.col("terms"))
     telling = entries.join(in_lang, ["lang", "term"]).withColumn("lang_share", lang_share).where("share > lang_share")
-    terms = telling.select(*GROUP, F.col("term").alias("item"), divergence(F.col("share"), F.col("lang_share")).alias("value"))
+    terms = telling.select(*GROUP, "term", divergence(F.col("share"), F.col("lang_share")).alias("value"))
+    # Terms of equal value are ranked by name, which only the first ones need.
+    first = F.rank().over(Window.partitionBy(GROUP).orderBy(F.desc("value")))
+    terms = terms.withColumn("first", first).where(F.col("first") <= top_terms).join(names.select("term", F.col("name").alias("item")), "term")
+    terms = terms.select(*GROUP, "item", "value")
     rank = F.row_number().over(Window.partitionBy(GROUP).orderBy(F.desc("value"), "item"))
     ranked_pairs = pairs.withColumn("rank", rank).withColumn("part", F.lit("pair"))
     ranked_terms = terms.withColumn("rank", rank).where(F.col("rank") <= top_terms).withColumn("part", F.lit("term"))
