@@ -19,9 +19,10 @@ from corridor.functions.countries import with_iso3
 from corridor.operators import basket as bk
 from corridor.operators import cleaning, imports, markets, reports, tariffs, valuation
 from corridor.plans.pipeline import TradePipeline
-from corridor.plans.runs import QUARANTINE, staged_run
-from corridor.sources.tables import TradeTables
-from corridor.sources.writers import replace_partitions
+from corridor.plans.runs import QUARANTINE, changed_years, staged_run
+from corridor.plans.store import code_version, input_fingerprint
+from corridor.sources.schemas import INPUT_SCHEMAS
+from corridor.sources.tables import TradeTables, table_path
 
 # ----------------------------------------------------------------- raw inputs
 
@@ -110,10 +111,11 @@ def quarantine_bad_flows(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected raw flow with the first rule it fails, written to a quarantine table by delivery year."""
     run = staged_run(spark, base)
     rejected = cleaning.quarantine_bad_flows(_pipeline(spark, base).classified_flows)
-    path = run.store.path(f"{QUARANTINE}/{run.version}")
-    years = [int(r["batch_year"]) for r in run.tables.trade_flows.select("batch_year").distinct().collect()]
-    replace_partitions(rejected, path, years, column="batch_year")
-    return spark.read.parquet(path).select(*rejected.columns)
+    last = run.store.marker(QUARANTINE)
+    if last is None or last["upstream"] != run.version:
+        written = run.store.write_years(rejected.withColumn("year", F.col("batch_year")), QUARANTINE)
+        run.store.mark(QUARANTINE, upstream=run.version, written=written)
+    return run.store.read_years(QUARANTINE, run.store.written(QUARANTINE)).select(*rejected.columns)
 
 
 # ------------------------------------------------------------ harmonized flows
@@ -339,6 +341,18 @@ def _scores(spark: SparkSession, base: str) -> DataFrame:
     return staged_run(spark, base).scores()
 
 
+def publish_delivery(spark: SparkSession, base: str, year: int = 2022) -> DataFrame:
+    """Take in one newly delivered year and list every score that is new, restated or withdrawn.
+
+    The panel without that delivery is the state before, which is built first if
+    it was never published. Both states stay readable.
+    """
+    before, after = staged_run(spark, base, through=year - 1), staged_run(spark, base, through=year)
+    years = changed_years(before.score_versions(), after.score_versions())
+    old, new = (run.scores().where(F.col("year").isin(years)) for run in (before, after))
+    return reports.score_changes(old, new)
+
+
 def score_level_counts(spark: SparkSession, base: str) -> DataFrame:
     """The written audit of score rows per year, level and product-code length."""
     return staged_run(spark, base).score_counts()
@@ -399,8 +413,9 @@ def stream_quarantine_flows(spark: SparkSession, base: str) -> DataFrame:
     """Rejected raw flows, judged as the deliveries stream in, from the quarantine sink."""
     from corridor.streaming.deliveries import stream_quarantine_flows as run_stream
 
-    run = staged_run(spark, base)
-    return run_stream(spark, base, run.store.path(f"stream_quarantine/{run.version}"))
+    # New deliveries continue the stream; new rates, names or code judge all rows again.
+    judged_by = input_fingerprint(spark, [table_path(base, t) for t in INPUT_SCHEMAS if t != "trade_flows"])
+    return run_stream(spark, base, staged_run(spark, base).store.path(f"stream_quarantine/{judged_by}-{code_version()}"))
 
 
 def stream_harmonize_batches(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,8 @@ a query needs in front of its final SELECT.
 
 from __future__ import annotations
 
+import re
+
 FOCAL = "Canada"
 
 # Common table expressions, in dependency order. {focal} is the focal country.
@@ -612,6 +614,23 @@ SCORE_PRODUCT_METADATA_SQL = _query(
        min(hs4_rank) AS hs4_rank, min(hs6_rank) AS hs6_rank
 FROM scores GROUP BY year, product_code, product_level"""
 )
+
+
+def _through(sql: str, year: int) -> str:
+    """``sql`` over the deliveries up to ``year``."""
+    for table, column in (("trade_flows", "batch_year"), ("tariff_lines", "batch_year"), ("freight_rates", "year")):
+        sql = re.sub(rf"FROM {table}\b", f"FROM (SELECT * FROM {table} WHERE {column} <= {year})", sql)
+    return sql
+
+
+_ROUTE = "year, product_level, product_code, dropped_importer, dropped_exporter, new_importer"
+PUBLISH_DELIVERY_SQL = f"""
+    WITH old AS (SELECT {_ROUTE}, max(cca_tau) AS gain FROM ({_through(SCORE_EXPORT_DIVERSIONS_SQL, 2021)}) GROUP BY ALL),
+    new AS (SELECT {_ROUTE}, max(cca_tau) AS gain FROM ({_through(SCORE_EXPORT_DIVERSIONS_SQL, 2022)}) GROUP BY ALL)
+    SELECT {_ROUTE}, CASE WHEN old.gain IS NULL THEN 'new' WHEN new.gain IS NULL THEN 'withdrawn' ELSE 'restated' END AS change,
+           old.gain AS old_cca_tau, new.gain AS cca_tau
+    FROM old FULL JOIN new USING ({_ROUTE})
+    WHERE old.gain IS NULL OR new.gain IS NULL OR abs(old.gain - new.gain) > 0.000001"""
 SCORE_LEVEL_COUNTS_SQL = _query(
     """SELECT year, product_level, CAST(length(product_code) AS INTEGER) AS code_length, count(*) AS rows
 FROM scores GROUP BY ALL"""

@@ -11,7 +11,8 @@ A run goes through three stages, each read back from what it wrote:
 
 A stage that completed from the same inputs, rules and code is reused; an
 incomplete one and every later one are redone. When deliveries have changed,
-only the years whose rows differ are harmonized again. Stopping a run at any point
+only the years whose rows differ are harmonized again, and only years whose
+final flows then differ are scored again. Stopping a run at any point
 and starting it again therefore ends with the same tables as an
 uninterrupted run.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES, Rules
 from corridor.plans.pipeline import SCORE_COLUMNS, TradePipeline, as_is
-from corridor.plans.store import StageStore, code_version, input_fingerprint, year_digests
+from corridor.plans.store import StageStore, Written, code_version, input_fingerprint, new_token, year_digests
 from corridor.sources.schemas import INPUT_SCHEMAS
 from corridor.sources.tables import TradeTables, table_path
 from corridor.sources.writers import read_partitioned, replace_partitions, replace_table
@@ -47,6 +48,11 @@ DELIVERED = {"trade_flows": "batch_year", "tariff_lines": "batch_year", "freight
 SCORE_COUNT_COLUMNS = ["year", "product_level", "code_length", "rows"]
 
 
+def changed_years(old: dict, new: dict) -> list[int]:
+    """Years whose entries differ, years that came or went included."""
+    return sorted(int(y) for y in old.keys() | new.keys() if old.get(y) != new.get(y))
+
+
 def _years_text(years) -> str:
     return ",".join(str(y) for y in sorted(set(int(y) for y in years)))
 
@@ -85,22 +91,44 @@ class StagedRun:
 
     ``root`` is the folder holding the stage tables; by default a folder
     under the session's checkpoint directory, keyed by the input folder and
-    the rules.
+    the rules. With ``through``, only deliveries up to that year count; such a
+    state has records of its own and starts from the written years of the state
+    before it, so what both have in common is stored and computed once.
     """
 
-    def __init__(self, spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES, root: str | None = None, through: int | None = None
+    ):
         self.spark = spark
         self.base = base
         self.rules = rules
+        self.through = through
         self.tables = TradeTables.from_folder(spark, base)
+        if through is not None:
+            self.tables = self._delivered_where(lambda year: F.col(year) <= through)
         inputs = [table_path(base, t) for t in INPUT_SCHEMAS]
         self.version = f"{input_fingerprint(spark, inputs)}-{code_version()}"
         self.store = StageStore.for_inputs(spark, base, rules, root)
         # Tokens of stages this object has checked or completed, so that one
-        # job reads each marker once.
+        # job reads each record once.
         self._tokens: dict[str, str] = {}
 
     # ----------------------------------------------------------------- helpers
+    def _delivered_where(self, condition) -> TradeTables:
+        """The input tables with the deliveries whose year column meets ``condition``."""
+        return self.tables.replace(**{t: getattr(self.tables, t).where(condition(year)) for t, year in DELIVERED.items()})
+
+    def _state(self, stage: str) -> str:
+        """Name of the record of ``stage`` in this state."""
+        return stage if self.through is None else f"{stage}-through-{self.through}"
+
+    def _start(self, stage: str) -> dict | None:
+        """The last record of ``stage``: this state's own, else that of the state before it, else of all deliveries."""
+        states = [self._state(stage)]
+        if self.through is not None:
+            states += [f"{stage}-through-{self.through - 1}", stage]
+        return next((m for m in map(self.store.marker, states) if m is not None), None)
+
     def _pipeline(
         self, harmonized: DataFrame | None = None, final: DataFrame | None = None, rules: Rules | None = None,
         years=None,
@@ -119,184 +147,187 @@ class StagedRun:
         scope = hashlib.sha1(f"{rules!r}|{_years_text(years or rules.years)}".encode()).hexdigest()[:12]
 
         def keep(df: DataFrame, name: str) -> DataFrame:
-            stage = f"scoring-{scope}/{name}"
+            stage = self._state(f"scoring-{scope}/{name}")
             upstream = self.final_token()
-            if self._current(stage, upstream) is None:
-                df.write.mode("overwrite").parquet(self.store.path(stage))
-                self.store.mark(stage, upstream=upstream)
-            return self.spark.read.parquet(self.store.path(stage))
+            m = self.store.marker(stage)
+            if m is None or m["upstream"] != upstream:
+                version = new_token()
+                df.write.parquet(f"{self.store.path(stage)}/{version}")
+                self.store.mark(stage, upstream=upstream, detail=version)
+            return self.spark.read.schema(df.schema).parquet(f"{self.store.path(stage)}/{self.store.marker(stage)['detail']}")
 
         return keep
 
-    def _read(self, stage: str, columns: list[str]) -> DataFrame:
-        return read_partitioned(self.spark, self.store.path(stage), columns)
-
-    def _current(self, stage: str, upstream: str | None = None) -> dict | None:
-        m = self.store.marker(stage)
-        if m is None or not m.get("token"):
-            return None
-        if upstream is not None and m.get("upstream") != upstream:
-            return None
-        return m
+    def _read(self, stage: str, years=None) -> DataFrame:
+        return self.store.read_years(stage, self.store.written(self._state(stage)), years)
 
-    # ------------------------------------------------------------------ stages
     def _remember(self, stage: str, token: str) -> str:
         self._tokens[stage] = token
         return token
 
+    def _complete(self, stage: str, written: Written, upstream: str = "", detail: dict | None = None, token: str | None = None) -> str:
+        marked = self.store.mark(self._state(stage), upstream, json.dumps(detail or {}), token, written)
+        return self._remember(stage, marked)
+
+    # ------------------------------------------------------------------ stages
     def harmonized_token(self) -> str:
-        """Token of the complete harmonized stage, computing it if needed."""
+        """Token of the complete harmonized stage, computing what is missing.
+
+        Only years whose delivered rows have changed are harmonized; all are
+        when the code or an undated table has.
+        """
         if HARMONIZED in self._tokens:
             return self._tokens[HARMONIZED]
-        m = self._current(HARMONIZED)
+        own, m = self.store.marker(self._state(HARMONIZED)), self._start(HARMONIZED)
         before = json.loads(m["detail"]) if m is not None else {}
-        if before.get("version") == self.version:
-            return self._remember(HARMONIZED, m["token"])
-        now = self._delivered()
+        if own is not None and before.get("version") == self.version:
+            return self._remember(HARMONIZED, own["token"])
+        now = {"version": self.version, "shared": self._shared(), "years": self._digests()}
         if before.get("shared") != now["shared"]:
-            self._begin_rerun(HARMONIZED)
-            write_harmonized(self._pipeline(), self.store.path(VALUED), self.store.path(HARMONIZED))
-            return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=json.dumps(now)))
-        changed = self._changed_years(before, now)
+            return self._complete(HARMONIZED, self._harmonize(self._pipeline()), detail=now)
+        changed = changed_years(before["years"], now["years"])
+        written = Written(json.loads(m["versions"]), m["columns"])
         if changed:
-            self._begin_rerun(HARMONIZED)
-            self._harmonize_years(changed)
-        token = None if changed else m["token"]
-        return self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=json.dumps(now), token=token))
+            written = written.with_years(self._harmonize_years(changed), changed)
+        same = own is not None and not changed
+        return self._complete(HARMONIZED, written, detail=now, token=own["token"] if same else None)
 
-    def _delivered(self) -> dict:
-        """What harmonized flows come from: the code and the undated tables (``shared``), and each year's delivered rows."""
+    def _shared(self) -> str:
+        """What all harmonized years come from: the code and the undated tables."""
         undated = [table_path(self.base, t) for t in INPUT_SCHEMAS if t not in DELIVERED]
-        return {
-            "version": self.version,
-            "shared": f"{input_fingerprint(self.spark, undated)}-{code_version()}",
-            "years": year_digests([(getattr(self.tables, t), year) for t, year in DELIVERED.items()]),
-        }
-
-    @staticmethod
-    def _changed_years(before: dict, now: dict) -> list[int]:
-        """Years whose delivered rows differ, years that came or went included."""
-        old, new = before["years"], now["years"]
-        return sorted(int(y) for y in old.keys() | new.keys() if old.get(y) != new.get(y))
-
-    def _harmonize_years(self, years: list[int]) -> None:
-        """Harmonize the deliveries of ``years`` alone and replace their partitions."""
-        some = {t: getattr(self.tables, t).where(F.col(year).isin(years)) for t, year in DELIVERED.items()}
-        pipeline = TradePipeline(self.tables.replace(**some), self.rules)
-        write_harmonized(pipeline, self.store.path(VALUED), self.store.path(HARMONIZED), years)
+        return f"{input_fingerprint(self.spark, undated)}-{code_version()}"
+
+    def _digests(self, year: int | None = None) -> dict[str, str]:
+        """A digest of each year's delivered rows, or of one year's alone."""
+        tables = self.tables if year is None else self._delivered_where(lambda column: F.col(column) == year)
+        return year_digests([(getattr(tables, t), column) for t, column in DELIVERED.items()])
+
+    def _harmonize(self, pipeline: TradePipeline) -> Written:
+        """Write the valued flows, whose world totals need four reads, then the harmonized ones."""
+        valued = self.store.write_years(pipeline.valued_flows.select(*VALUED_COLUMNS), VALUED)
+        totals = add_world_totals(self.store.read_years(VALUED, valued))
+        return self.store.write_years(totals.select(*HARMONIZED_COLUMNS), HARMONIZED)
+
+    def _harmonize_years(self, years: list[int]) -> Written:
+        """Harmonize the deliveries of ``years`` alone."""
+        return self._harmonize(TradePipeline(self._delivered_where(lambda column: F.col(column).isin(years)), self.rules))
 
     def final_token(self) -> str:
+        """Token of the complete final flows. The fill crosses years, so all are computed; those that came out alike keep their files."""
         if FINAL in self._tokens:
             return self._tokens[FINAL]
         upstream = self.harmonized_token()
-        m = self._current(FINAL, upstream)
+        own, m = self.store.marker(self._state(FINAL)), self._start(FINAL)
+        if own is not None and own["upstream"] == upstream:
+            return self._remember(FINAL, own["token"])
+        filled = self._pipeline(harmonized=self._read(HARMONIZED)).final.select(*FINAL_COLUMNS)
+        written = self.store.write_years(filled, FINAL)
+        digests = year_digests([(self.store.read_years(FINAL, written), "year")])
         if m is not None:
-            return self._remember(FINAL, m["token"])
-        harmonized = self._read(HARMONIZED, HARMONIZED_COLUMNS)
-        df = self._pipeline(harmonized=harmonized).final.select(*FINAL_COLUMNS)
-        replace_table(df, self.store.path(FINAL))
-        return self._remember(FINAL, self.store.mark(FINAL, upstream=upstream, detail=_years_text(self.rules.years)))
+            alike = digests.keys() - {str(y) for y in changed_years(json.loads(m["detail"]), digests)}
+            written = written.with_years(Written(json.loads(m["versions"]), written.columns), alike)
+        return self._complete(FINAL, written, upstream, digests)
 
     def scores_token(self) -> str:
+        """Token of the complete scores; only years whose final flows have changed are scored."""
         if SCORES in self._tokens:
             return self._tokens[SCORES]
         upstream = self.final_token()
-        m = self._current(SCORES, upstream)
-        if m is not None and m.get("detail") == _years_text(self.rules.years):
-            return self._remember(SCORES, m["token"])
-        self.write_scores(self.rules.years, whole=True)
-        return self._remember(SCORES, self.store.mark(SCORES, upstream=upstream, detail=_years_text(self.rules.years)))
-
-    def write_scores(self, years, whole: bool = False) -> None:
-        """Score ``years`` from the final flows of all years and replace only those years.
-
-        The scores and their count audit are written; a chosen year without
-        rows is cleared in both. With ``whole``, ``years`` are all the years
-        of the tables, which are then replaced as a whole.
+        own, m = self.store.marker(self._state(SCORES)), self._start(SCORES)
+        if own is not None and own["upstream"] == upstream:
+            return self._remember(SCORES, own["token"])
+        before = json.loads(m["detail"]) if m is not None else {}
+        if before.get("code") != code_version():
+            m, before = None, {"years": {}}
+        now = self.store.written(self._state(FINAL)).versions
+        now = {y: v for y, v in now.items() if int(y) in self.rules.years}
+        return self._score(changed_years(before["years"], now), m, now)
+
+    def _score(self, years: list[int], m: dict | None, sources: dict[str, str]) -> str:
+        """Score ``years`` from their final flows, keep the other years of record ``m``, and record the whole.
+
+        ``sources`` names the final flows behind each year.
         """
-        years = sorted(set(int(y) for y in years))
-        final = self.final().where(F.col("year").isin(years))
-        scores = self._pipeline(final=final, years=years).scores.select(*SCORE_COLUMNS)
-        write = (lambda df, path: replace_table(df, path)) if whole else (
-            lambda df, path: replace_partitions(df, path, years)
-        )
-        write(scores, self.store.path(SCORES))
-        written = self._read(SCORES, SCORE_COLUMNS).where(F.col("year").isin(years))
-        write(score_level_counts(written), self.store.path(SCORE_COUNTS))
+        upstream = self.final_token()
+        written = None if m is None else Written(json.loads(m["versions"]), m["columns"])
+        if years or written is None:
+            final = self.store.read_years(FINAL, self.store.written(self._state(FINAL)), years)
+            scored = self.store.write_years(self._pipeline(final=final, years=years).scores.select(*SCORE_COLUMNS), SCORES)
+            written = scored if written is None else written.with_years(scored, years)
+        return self._complete(SCORES, written, upstream, {"code": code_version(), "years": sources})
 
     # ------------------------------------------------------------------ tables
     def harmonized(self) -> DataFrame:
         self.harmonized_token()
-        return self._read(HARMONIZED, HARMONIZED_COLUMNS)
+        return self._read(HARMONIZED)
 
     def final(self) -> DataFrame:
         self.final_token()
-        return self._read(FINAL, FINAL_COLUMNS)
+        return self._read(FINAL)
 
     def scores(self) -> DataFrame:
         self.scores_token()
-        return self._read(SCORES, SCORE_COLUMNS)
+        return self._read(SCORES)
 
     def score_counts(self) -> DataFrame:
+        """Score rows per year, level and code length, written when first asked for."""
+        token = self.scores_token()
+        m = self.store.marker(self._state(SCORE_COUNTS))
+        if m is None or m["upstream"] != token:
+            self._complete(SCORE_COUNTS, self.store.write_years(score_level_counts(self._read(SCORES)), SCORE_COUNTS), token)
+        return self._read(SCORE_COUNTS)
+
+    def score_versions(self) -> dict[str, str]:
+        """The written version behind the scores of each year."""
         self.scores_token()
-        return self._read(SCORE_COUNTS, SCORE_COUNT_COLUMNS)
+        return self.store.written(self._state(SCORES)).versions
 
     def scoring_pipeline(self, rules: Rules | None = None) -> TradePipeline:
         """A pipeline whose final flows are the written ones, for score-level queries."""
         return self._pipeline(final=self.final(), rules=rules)
 
     # ---------------------------------------------------------- partial reruns
-    def _begin_rerun(self, stage: str) -> None:
-        """Take back the completion of ``stage`` before some of its years are replaced."""
-        self._tokens.pop(stage, None)
-        if self._current(stage) is not None:
-            self.store.invalidate(stage)
-
     def rescore_years(self, years) -> DataFrame:
-        """Recompute the scores of ``years`` and replace only those partitions.
+        """Recompute the scores of ``years`` and replace only those; a year without final flows has none afterwards.
 
-        Final flows of all years feed the scoring, so the rows equal those of
-        a full run restricted to ``years``. Scores of other years are kept;
-        if the scores stage was complete, it stays complete. It counts as
-        incomplete meanwhile, so a stop in between has it redone as a whole.
+        Scores of other years are kept where they are up to date; the others
+        are brought up to date first.
         """
         years = sorted(set(int(y) for y in years))
-        upstream = self.final_token()
-        before = self._current(SCORES, upstream)
-        self._begin_rerun(SCORES)
-        self.write_scores(years)
-        if before is not None:
-            self._remember(SCORES, self.store.mark(SCORES, upstream=upstream, detail=before.get("detail", "")))
-        return self._read(SCORES, SCORE_COLUMNS).where(F.col("year").isin(years))
+        self.scores_token()
+        m = self.store.marker(self._state(SCORES))
+        self._score(years, m, json.loads(m["detail"])["years"])
+        return self._read(SCORES, years)
 
     def harmonize_new_batch(self, year: int) -> DataFrame:
-        """Harmonize the delivery of ``year`` alone and replace that year's partition.
+        """Harmonize the delivery of ``year`` alone and replace that year's rows.
 
         Only rows of that delivery, its tariff lines and its freight rates are
         read. The world totals only involve that year, so the rows equal those
         of a full run. Other years are untouched; later stages become stale,
         since the tariff fill crosses years.
         """
-        year = int(year)
-        m, now = self._current(HARMONIZED), self._delivered()
+        year, shared = int(year), self._shared()
+        m = self.store.marker(self._state(HARMONIZED))
         before = json.loads(m["detail"]) if m is not None else {}
-        self._begin_rerun(HARMONIZED)
-        self._harmonize_years([year])
+        written = self._harmonize_years([year])
+        if before.get("shared") == shared:
+            written = Written(json.loads(m["versions"]), m["columns"]).with_years(written, [year])
+        else:
+            before = {"years": {}}
+        years = {y: d for y, d in before["years"].items() if y != str(year)} | self._digests(year)
+        # If files have changed since, other years may have too: without a version, the next run compares them.
+        version = self.version if before.get("version") == self.version else ""
         self._tokens.clear()
-        if before.get("shared") == now["shared"]:
-            # Other years keep the digests they were computed from; if one of them has changed too, the next run sees it.
-            others = [y for y in self._changed_years(before, now) if y != year]
-            before["years"][str(year)] = now["years"].get(str(year))
-            before["version"] = "" if others else self.version
-            self._remember(HARMONIZED, self.store.mark(HARMONIZED, detail=json.dumps(before)))
-            if others:
-                self._tokens.clear()
-        return self._read(HARMONIZED, HARMONIZED_COLUMNS).where(F.col("year") == year)
+        self._complete(HARMONIZED, written, detail={"version": version, "shared": shared, "years": years})
+        if not version:
+            self._tokens.clear()
+        return self._read(HARMONIZED, [year])
 
     def run(self) -> DataFrame:
         """Run (or finish) all stages and return the written scores."""
         return self.scores()
 
 
-def staged_run(spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES, root: str | None = None) -> StagedRun:
-    return StagedRun(spark, os.path.abspath(base) if "://" not in base else base, rules, root)
+def staged_run(spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES, root: str | None = None, through: int | None = None) -> StagedRun:
+    return StagedRun(spark, os.path.abspath(base) if "://" not in base else base, rules, root, through)

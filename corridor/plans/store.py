@@ -7,35 +7,48 @@ That also cuts the lineage between stages: a lost executor only costs the
 tasks of the stage that is running.
 
 A folder of stage tables belongs to one input folder and one set of rules; new
-deliveries and new code bring the same tables up to date. Each stage records
-its completion in a small marker written after its data. A marker holds a
-token that names the completed run of the stage and the token of the stage it
-was computed from, so that redoing an earlier stage makes every later one
-stale. What the first stage was computed from is in its marker too.
+deliveries and new code bring the same tables up to date. Rows are never
+written over: each write makes a new folder, and the record of the stage, one
+small file added after the data, says which folder holds which year. So a
+reader sees the old rows of a year or the new ones, never a part of them, a
+DataFrame read earlier keeps its rows, and a stopped job leaves the last
+complete state in place. A record also holds a token that names the completed
+run and the token of the stage it was computed from, so that redoing an earlier
+stage makes every later one stale. Folders that no record names any more are
+left to the retention rules of the shared folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import pathlib
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from corridor.config import Rules
 from corridor.session import checkpoint_root
+from corridor.sources.writers import gathered
+
+MARKER_SCHEMA = "stage string, number long, token string, upstream string, detail string, versions string, columns string"
+
+# What the stage tables are computed with.
+STAGE_CODE = ("config.py", "functions/*.py", "operators/*.py", "plans/*.py", "sources/*.py")
 
-MARKER_SCHEMA = "stage string, token string, upstream string, detail string"
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """Digest of the library's own source files, so that a code change invalidates stored stages."""
+    """Digest of the source files behind the stages, so that a code change invalidates stored stages."""
     root = pathlib.Path(__file__).resolve().parents[1]
     h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted(f for pattern in STAGE_CODE for f in root.glob(pattern)):
         h.update(str(f.relative_to(root)).encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:16]
@@ -76,13 +89,27 @@ def new_token() -> str:
     return uuid.uuid4().hex[:16]
 
 
+@dataclass(frozen=True)
+class Written:
+    """A stage table by year: the version folder of each year, and the columns as a schema in JSON."""
+
+    versions: dict[str, str]
+    columns: str
+
+    def with_years(self, newer: Written, years: Iterable[int]) -> Written:
+        """This table with ``years`` taken from ``newer``; a year without rows there is gone."""
+        years = {str(y) for y in years}
+        kept = {y: v for y, v in self.versions.items() if y not in years}
+        return Written(kept | {y: v for y, v in newer.versions.items() if y in years}, newer.columns)
+
+
 class StageStore:
-    """Stage tables and their completion markers under one folder."""
+    """Stage tables and the records of their completion under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, dict | None] = {}  # markers read or written, so that one run reads each once
+        self._known: dict[str, dict | None] = {}  # records read or written, so that one run reads each once
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, base: str, rules: Rules, root: str | None = None) -> "StageStore":
@@ -93,35 +120,58 @@ class StageStore:
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"
 
+    # ------------------------------------------------------------------- data
+    def write_years(self, df: DataFrame, stage: str) -> Written:
+        """Write ``df`` by year to a new folder of ``stage``. Readers see it once ``mark`` names it."""
+        version = new_token()
+        path = f"{self.path(stage)}/version={version}"
+        gathered(df, "year").write.partitionBy("year").parquet(path)
+        years = self.spark.read.schema(df.schema).parquet(path).select("year").distinct().collect()
+        return Written({str(r["year"]): version for r in years}, df.schema.json())
+
+    def read_years(self, stage: str, written: Written, years: Iterable[int] | None = None) -> DataFrame:
+        """The rows of a stage table, of all its years or of some."""
+        schema = StructType.fromJson(json.loads(written.columns))
+        wanted = written.versions.keys() if years is None else {str(y) for y in years} & written.versions.keys()
+        paths = [f"{self.path(stage)}/version={written.versions[y]}/year={y}" for y in sorted(wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(stage)).parquet(*paths).select(*schema.names)
+
+    # ---------------------------------------------------------------- records
     def _marker(self, stage: str) -> str:
         return f"{self.root}/_stages/{stage}"
 
     def marker(self, stage: str) -> dict | None:
-        """The marker of ``stage``'s last completion, or None if it never completed."""
+        """The record of ``stage``'s last completion, or None if it never completed."""
         path = self._marker(stage)
         if self._known.get(path) is not None:
             return self._known[path]
         try:
-            rows = self.spark.read.schema(MARKER_SCHEMA).json(path).collect()
+            rows = self.spark.read.schema(MARKER_SCHEMA).json(path).orderBy(F.desc("number"), "token").limit(1).collect()
         except AnalysisException:
             return None
         found = rows[0].asDict() if rows else None
         self._known[path] = found
         return found
 
-    def mark(self, stage: str, upstream: str = "", detail: str = "", token: str | None = None) -> str:
+    def written(self, stage: str) -> Written:
+        """The table that the last record of ``stage`` names."""
+        found = self.marker(stage)
+        return Written(json.loads(found["versions"]), found["columns"])
+
+    def mark(self, stage: str, upstream: str = "", detail: str = "", token: str | None = None, written: Written | None = None) -> str:
         """Record ``stage`` as complete and return its token, a new one unless given.
 
-        Called only after the stage's data is written, so a run stopped
-        mid-stage leaves the previous marker (or none) and the stage is redone.
+        Called only after the stage's data is written. The record is one added
+        file, so the switch from the last state to this one is atomic.
         """
         token = token or new_token()
-        marker = self.spark.createDataFrame([(stage, token, upstream, detail)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(self._marker(stage))
-        self._known[self._marker(stage)] = {"stage": stage, "token": token, "upstream": upstream, "detail": detail}
+        before = self.marker(stage)
+        number = before["number"] + 1 if before else 0
+        written = written or Written({}, "")
+        row = (stage, number, token, upstream, detail, json.dumps(written.versions), written.columns)
+        marker = self.spark.createDataFrame([row], MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("append").json(self._marker(stage))
+        self._known[self._marker(stage)] = dict(zip(marker.columns, row))
         return token
-
-    def invalidate(self, stage: str) -> None:
-        """Mark ``stage`` as not complete, by overwriting its marker with an empty one."""
-        self.spark.createDataFrame([], MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(self._marker(stage))
-        self._known[self._marker(stage)] = None

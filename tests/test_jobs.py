@@ -6,12 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from corridor.plans import queries, runs
+from corridor.plans import queries
 from corridor.plans.compare import diff_rows
-from corridor.operators.tariffs import FINAL_COLUMNS
-from corridor.operators.valuation import HARMONIZED_COLUMNS
-from corridor.plans.runs import FINAL, HARMONIZED, SCORES, StagedRun
-from corridor.sources.writers import clear_partitions, read_partitioned, replace_partitions
+from corridor.plans.runs import StagedRun
+from corridor.plans.store import StageStore
+from corridor.sources.writers import read_partitioned, replace_partitions
 from corridor.streaming.deliveries import HarmonizeStream, delivery_stream, stream_quarantine_flows
 
 from conftest import TABLES, data_dir
@@ -37,19 +36,31 @@ def test_replace_partitions_clears_requested_years_only(spark, scratch_dir):
     assert got == [(1, 2020), (9, 2021)]
 
 
-def test_resume_redoes_incomplete_stages(spark, small, reference_run, scratch_dir):
+@pytest.mark.parametrize("stop_at", range(1, 5))
+def test_stopped_run_ends_like_a_clean_one(spark, small, reference_run, scratch_dir, monkeypatch, stop_at):
+    """Stops after the data of the valued, harmonized and final flows and of the scores, before they are recorded."""
     run0, expected = reference_run
-    run = StagedRun(spark, small, root=scratch_dir)
-    run.harmonized_token()
-    # A stop in the middle of the fill: a few rows of one year written, no completion marker.
-    partial = run._read(HARMONIZED, HARMONIZED_COLUMNS).where("year = 2016").limit(5).select(*FINAL_COLUMNS)
-    replace_partitions(partial, run.store.path(FINAL), [2016])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        stop_writes(patched, stop_at)
+        StagedRun(spark, small, root=scratch_dir).run()
     resumed = StagedRun(spark, small, root=scratch_dir)
-    got = resumed.run().toPandas()
-    assert diff_rows(got, expected) == []
+    assert diff_rows(resumed.run().toPandas(), expected) == []
     assert diff_rows(resumed.final().toPandas(), run0.final().toPandas()) == []
 
 
+def stop_writes(patched, stop_at):
+    """Have the job fail once its ``stop_at``-th table is written."""
+    write, done = StageStore.write_years, []
+
+    def write_and_stop(self, df, stage):
+        done.append(write(self, df, stage))
+        if len(done) == stop_at:
+            raise InterruptedError
+        return done[-1]
+
+    patched.setattr(StageStore, "write_years", write_and_stop)
+
+
 def test_completed_stages_are_reused(spark, small, reference_run):
     run0, _ = reference_run
     token = run0.scores_token()
@@ -67,37 +78,62 @@ def test_rescore_years_replaces_only_those_years(spark, small, reference_run, sc
 
 
 @pytest.mark.parametrize("rerun", [lambda run: run.rescore_years([2021]), lambda run: run.harmonize_new_batch(2022)])
-def test_stopped_partial_rerun_is_repaired(spark, small, reference_run, scratch_dir, monkeypatch, rerun):
+def test_stopped_partial_rerun_changes_nothing(spark, small, reference_run, scratch_dir, monkeypatch, rerun):
     _, expected = reference_run
     run = StagedRun(spark, small, root=scratch_dir)
-    run.run()
-
-    def stop(df, path, years=None, column="year"):
-        clear_partitions(df, path, years, column)
-        raise InterruptedError
-
+    earlier = run.run()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(runs, "replace_partitions", stop)
+        stop_writes(patched, 1)
         rerun(run)
     assert diff_rows(StagedRun(spark, small, root=scratch_dir).run().toPandas(), expected) == []
+    # Rows read before a rerun stay readable after it.
+    rerun(run)
+    assert diff_rows(earlier.toPandas(), expected) == []
+
+
+def deliver(spark, small, base, flows="true", mode="error"):
+    """Write the input tables to ``base``, or with mode append only the flows that meet a condition."""
+    for t in TABLES if mode == "error" else ["trade_flows"]:
+        rows = spark.read.parquet(f"{small}/{t}.parquet")
+        (rows.where(flows) if t == "trade_flows" else rows).write.mode(mode).parquet(f"{base}/{t}.parquet")
+    return base
 
 
 def test_rescore_clears_a_year_without_rows(spark, small, scratch_dir):
-    run = StagedRun(spark, small, root=scratch_dir)
-    run.run()
-    run.write_scores([2030])
-    run.store.invalidate(SCORES)
-    stale = run.scores().where("year = 2017").count()
-    # Scores of a year whose final flows are gone: the partition must end up empty.
-    empty_final = run.final().where("year = 2017").limit(0)
-    from corridor.plans.pipeline import TradePipeline
-    from corridor.plans.runs import SCORE_COLUMNS
+    """The flows of a year are withdrawn after it was scored."""
+    base, root = os.path.join(scratch_dir, "input"), os.path.join(scratch_dir, "store")
+    run = StagedRun(spark, deliver(spark, small, base), root=root)
+    assert run.scores().where("year = 2017").count() > 0
+    kept = spark.read.parquet(f"{small}/trade_flows.parquet").where("batch_year <> 2017")
+    kept.write.mode("overwrite").parquet(f"{base}/trade_flows.parquet")
+    run = StagedRun(spark, base, root=root)
+    assert run.rescore_years([2017, 2018]).select("year").distinct().collect() == [(2018,)]
+    assert {r["year"] for r in run.scores().select("year").distinct().collect()} == {2016, *range(2018, 2023)}
 
-    scores = TradePipeline(run.tables, run.rules, final=empty_final).scores.select(*SCORE_COLUMNS)
-    replace_partitions(scores, run.store.path(SCORES), [2017])
-    assert stale > 0
-    assert run._read(SCORES, SCORE_COLUMNS).where("year = 2017").count() == 0
-    assert run._read(SCORES, SCORE_COLUMNS).where("year = 2018").count() > 0
+
+def test_published_delivery(spark, small, scratch_dir, monkeypatch):
+    """A delivery adds its year, restates earlier ones only where it must, and a stop or a rerun changes no result."""
+    from corridor.plans import runs
+
+    def files(rows):
+        return {(r["year"], r["file"]) for r in rows.select("year", F.input_file_name().alias("file")).distinct().collect()}
+
+    before = StagedRun(spark, small, root=scratch_dir, through=2021)
+    old = {stage: files(getattr(before, stage)()) for stage in ("harmonized", "scores")}
+    assert {y for y, _ in old["harmonized"]} == set(range(2016, 2022))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        stop_writes(patched, 3)
+        StagedRun(spark, small, root=scratch_dir, through=2022).run()
+    after = StagedRun(spark, small, root=scratch_dir, through=2022)
+    changed = set(runs.changed_years(before.score_versions(), after.score_versions()))
+    assert 2022 in changed
+    for stage, years in (("harmonized", {2022}), ("scores", changed)):
+        new = files(getattr(after, stage)())
+        assert {f for f in new if f[0] not in years} == {f for f in old[stage] if f[0] not in years}
+    clean = StagedRun(spark, small, root=os.path.join(scratch_dir, "clean"), through=2022)
+    assert diff_rows(after.scores().toPandas(), clean.scores().toPandas()) == []
+    again = StagedRun(spark, small, root=scratch_dir, through=2022)
+    assert files(again.scores()) == files(after.scores())
 
 
 def test_new_batch_twice_keeps_one_copy(spark, small, reference_run, scratch_dir):
@@ -110,10 +146,7 @@ def test_new_batch_twice_keeps_one_copy(spark, small, reference_run, scratch_dir
 
 def test_new_delivery_leaves_other_years_alone(spark, small, scratch_dir):
     base, root = os.path.join(scratch_dir, "input"), os.path.join(scratch_dir, "store")
-    for t in TABLES:
-        rows = spark.read.parquet(f"{small}/{t}.parquet")
-        rows = rows.where("batch_year < 2022") if t == "trade_flows" else rows
-        rows.write.parquet(f"{base}/{t}.parquet")
+    deliver(spark, small, base, "batch_year < 2022")
 
     def files(run):
         """Data files of the harmonized flows by year."""
