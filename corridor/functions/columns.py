@@ -16,6 +16,13 @@ def heading(hs6="hs6") -> Column:
     return F.substring(col(hs6), 1, 4)
 
 
+def reported_year(period="period") -> Column:
+    """The reported period as a year, if it is a plain decimal number and whole: ``'2019'`` or ``'2019.0'``."""
+    plain = F.col(period).cast("string").rlike(r"^\s*[0-9]+([.][0-9]*)?\s*$")
+    number = F.when(plain, F.expr(f"try_cast({period} AS DOUBLE)"))
+    return F.when((number == F.floor(number)) & (number < 10_000), number.cast("int"))
+
+
 def period_matches(period="period", batch_year="batch_year") -> Column:
     """True when the reported period, read as a number, equals the delivery year.
 

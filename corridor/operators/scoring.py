@@ -146,18 +146,8 @@ def build_legs(
     focal country and the market are both in the customs union.
     """
     focal = rules.focal
-    uv = unit_values if product == "hs4" else unit_values.withColumn("hs4", heading(product))
-    incumbents = uv.where(
-        (F.col("exporter") != focal) & (F.col("importer") != focal)
-        & F.col("cif_kg").isNotNull() & F.col("tau").isNotNull()
-    ).select(
-        "year", *([product] if product == "hs4" else [product, "hs4"]),
-        F.col("exporter").alias("dropped_exporter"),
-        F.col("importer").alias("new_importer"),
-        F.col("cif_kg").alias("cif_deni"),
-        F.col("tau").alias("tau_deni"),
-    )
-    focal_rows = uv.where(F.col("exporter") == focal)
+    incumbents = incumbent_lanes(unit_values, product, rules)
+    focal_rows = unit_values.where(F.col("exporter") == focal)
     routes_to = focal_rows.select(
         "year", product,
         F.col("importer").alias("new_importer"),
@@ -176,6 +166,26 @@ def build_legs(
         F.col("freight_neni").isNotNull() & F.col("tau_neni").isNotNull() & (F.col("tau_neni") != -1.0)
     )
     routes = incumbents.join(routes_to, ["year", product, "new_importer"], "inner")
+    return Legs(product, with_materiality(routes, materiality, groups, rules), focal_sales(unit_values, product, groups, rules))
+
+
+def incumbent_lanes(unit_values: DataFrame, product: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The lanes B->M of other suppliers to markets other than the focal country."""
+    uv = unit_values if product == "hs4" else unit_values.withColumn("hs4", heading(product))
+    return uv.where(
+        (F.col("exporter") != rules.focal) & (F.col("importer") != rules.focal)
+        & F.col("cif_kg").isNotNull() & F.col("tau").isNotNull()
+    ).select(
+        "year", *([product] if product == "hs4" else [product, "hs4"]),
+        F.col("exporter").alias("dropped_exporter"),
+        F.col("importer").alias("new_importer"),
+        F.col("cif_kg").alias("cif_deni"),
+        F.col("tau").alias("tau_deni"),
+    )
+
+
+def with_materiality(routes: DataFrame, materiality: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Routes with ``above`` and ``material``, see ``Legs``."""
     lane = materiality.select(
         F.col("exporter").alias("dropped_exporter"),
         F.col("importer").alias("new_importer"),
@@ -186,13 +196,17 @@ def build_legs(
     routes = routes.withColumn("above", F.coalesce(F.col("above"), F.lit(False))).withColumn(
         "material", F.col("above") | F.col("_b_bypass")
     ).drop("_b_bypass")
-    sales = focal_rows.where(F.col("fob_kg").isNotNull()).select(
+    return routes
+
+
+def focal_sales(unit_values: DataFrame, product: str, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sales C->A of the focal country, see ``Legs``."""
+    sales = unit_values.where((F.col("exporter") == rules.focal) & F.col("fob_kg").isNotNull()).select(
         "year", product,
         F.col("importer").alias("dropped_importer"),
         F.col("fob_kg").alias("fob_nedi"),
     )
-    sales = is_member(sales, groups, "dropped_importer", rules.bypass_group, "a_bypass")
-    return Legs(product, routes, sales)
+    return is_member(sales, groups, "dropped_importer", rules.bypass_group, "a_bypass")
 
 
 def scores(cif_deni, tau_deni, freight_neni, tau_neni, fob_nedi) -> tuple[F.Column, F.Column]:
@@ -212,6 +226,7 @@ def expand_pairs(
     material_only: bool = True,
     sale_columns: tuple[str, ...] = (),
     route_columns: tuple[str, ...] = (),
+    route_freight: F.Column | None = None,
 ) -> DataFrame:
     """All (route, sale) pairs of a product and year with A != M, scored.
 
@@ -219,6 +234,8 @@ def expand_pairs(
     customer A is a bypass country; the test is part of the join condition.
     ``sale_columns`` and ``route_columns`` are extra columns carried from
     each side (such as labels attached to the sales before the expansion).
+    ``route_freight`` is the freight per kg from C to M, where it is not a column
+    of the routes (``r``) but depends on the sale (``s``) too.
     """
     p = legs.product
     n = max(1, int(rules.pair_salt))
@@ -235,7 +252,8 @@ def expand_pairs(
         cond = cond & (F.col("r.material") | F.col("s.a_bypass"))
     pairs = routes.join(sales, cond, "inner")
     notau, tau = scores(
-        F.col("r.cif_deni"), F.col("r.tau_deni"), F.col("r.freight_neni"), F.col("r.tau_neni"), F.col("s.fob_nedi")
+        F.col("r.cif_deni"), F.col("r.tau_deni"),
+        F.col("r.freight_neni") if route_freight is None else route_freight, F.col("r.tau_neni"), F.col("s.fob_nedi")
     )
     out = pairs.select(
         F.col("r.year").alias("year"),

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from corridor.config import DEFAULT_RULES
 from corridor.functions.countries import with_iso3
 from corridor.operators import basket as bk
-from corridor.operators import cleaning, imports, markets, reports, tariffs, valuation
+from corridor.operators import (
+    allocation,
+    cleaning,
+    freight_model,
+    imports,
+    markets,
+    reports,
+    tariffs,
+    untapped,
+    valuation,
+)
 from corridor.plans.pipeline import TradePipeline
 from corridor.plans.runs import QUARANTINE, changed_years, staged_run
 from corridor.plans.store import code_version, input_fingerprint
@@ -118,6 +128,17 @@ def quarantine_bad_flows(spark: SparkSession, base: str) -> DataFrame:
     return run.store.read_years(QUARANTINE, run.store.written(QUARANTINE)).select(*rejected.columns)
 
 
+def merge_late_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """The current flow panel: late revisions replace earlier reports of the same lane, product and year."""
+    return staged_run(spark, base).current_flows()
+
+
+def estimate_missing_freight(spark: SparkSession, base: str) -> DataFrame:
+    """Freight rates for flows that harmonization drops for want of one, with a test on the latest year."""
+    p = _pipeline(spark, base)
+    return freight_model.estimate_missing_freight(p.clean_flows, p.freight_rates, max(p.rules.years))
+
+
 # ------------------------------------------------------------ harmonized flows
 
 
@@ -313,6 +334,20 @@ def scores_for_country(spark: SparkSession, base: str, focal: str = "Germany") -
     return _scoring(spark, base, focal).scores
 
 
+def untapped_markets(spark: SparkSession, base: str) -> DataFrame:
+    """Diversions of Canadian exports to markets where Canada does not sell the product yet."""
+    p = _scoring(spark, base)
+    return untapped.untapped_markets(
+        p.hs6_unit_values, p.materiality, p.clean_flows, p.freight_rates, p.repaired_tariffs, p.tables.country_groups, p.rules
+    )
+
+
+def allocate_diversions(spark: SparkSession, base: str) -> DataFrame:
+    """How many kg of each Canadian export to redirect where, best gains first, and what that earns."""
+    p = _scoring(spark, base)
+    return allocation.allocate_diversions(p.diversion_scores_hs4, p.heading_effective_tariff, p.rules)
+
+
 def import_diversion_scores(spark: SparkSession, base: str) -> DataFrame:
     """Import-side diversions: another supplier replacing one of Canada's suppliers."""
     p = _scoring(spark, base)
@@ -353,6 +388,11 @@ def publish_delivery(spark: SparkSession, base: str, year: int = 2022) -> DataFr
     return reports.score_changes(old, new)
 
 
+def lasting_diversions(spark: SparkSession, base: str) -> DataFrame:
+    """Diversions that stay profitable for years in a row, on which a client can build a contract."""
+    return reports.lasting_diversions(_scores(spark, base))
+
+
 def score_level_counts(spark: SparkSession, base: str) -> DataFrame:
     """The written audit of score rows per year, level and product-code length."""
     return staged_run(spark, base).score_counts()

@@ -695,7 +695,78 @@ FROM scores GROUP BY ALL"""
 )
 
 # Query name -> reference SQL.
+LASTING_DIVERSIONS_SQL = _query(
+    """WITH paying AS (
+        SELECT product_level, product_code, dropped_importer, new_importer, year, max(cca_tau) AS gain
+        FROM scores WHERE cca_tau > 0 GROUP BY ALL
+    )
+    SELECT f.product_level, f.product_code, f.dropped_importer, f.new_importer, f.year AS first_year, l.year AS last_year,
+           CAST(l.year - f.year + 1 AS INTEGER) AS years, min(g.gain) AS lowest_gain
+    FROM paying f
+    JOIN paying l USING (product_level, product_code, dropped_importer, new_importer)
+    JOIN paying g USING (product_level, product_code, dropped_importer, new_importer)
+    WHERE g.year BETWEEN f.year AND l.year
+      AND NOT EXISTS (SELECT 1 FROM paying p WHERE p.year = f.year - 1 AND (p.product_level, p.product_code, p.dropped_importer,
+                      p.new_importer) = (f.product_level, f.product_code, f.dropped_importer, f.new_importer))
+      AND NOT EXISTS (SELECT 1 FROM paying p WHERE p.year = l.year + 1 AND (p.product_level, p.product_code, p.dropped_importer,
+                      p.new_importer) = (f.product_level, f.product_code, f.dropped_importer, f.new_importer))
+    GROUP BY ALL HAVING count(*) = l.year - f.year + 1"""
+)
+MERGE_LATE_REVISIONS_SQL = _query(
+    """WITH reports AS (
+        SELECT coalesce(ae.name, f.exporter) AS exporter, coalesce(ai.name, f.importer) AS importer,
+               CAST(CAST(f.period AS DOUBLE) AS INTEGER) AS year, f.hs6, f.hs6_desc, f.primary_value, f.kg, f.batch_year
+        FROM trade_flows f
+        LEFT JOIN a_flows ae ON f.exporter = ae.alias
+        LEFT JOIN a_flows ai ON f.importer = ai.alias
+        WHERE regexp_full_match(f.period, '[0-9]{4}([.]0*)?') AND TRY_CAST(f.period AS DOUBLE) BETWEEN 2016 AND 2022
+          AND TRY_CAST(f.period AS DOUBLE) <= f.batch_year
+          AND f.exporter IS NOT NULL AND f.importer IS NOT NULL
+          AND f.exporter NOT IN (SELECT country FROM g_excluded) AND f.importer NOT IN (SELECT country FROM g_excluded)
+          AND f.kg > 0 AND f.primary_value IS NOT NULL
+    )
+    SELECT r.*, EXISTS (SELECT 1 FROM reports e WHERE (e.exporter, e.importer, e.year, e.hs6) = (r.exporter, r.importer, r.year, r.hs6)
+                        AND e.batch_year < r.batch_year) AS revised
+    FROM reports r
+    WHERE NOT EXISTS (SELECT 1 FROM reports e WHERE (e.exporter, e.importer, e.year, e.hs6) = (r.exporter, r.importer, r.year, r.hs6)
+                      AND e.batch_year > r.batch_year)"""
+)
+UNTAPPED_MARKETS_SQL = _query(
+    """WITH quoted AS (
+        SELECT importer, year, hs4, avg(freight) / 100 AS r FROM rates
+        WHERE exporter = '{focal}' AND freight < 100 GROUP BY ALL
+    ),
+    pairs AS (
+        SELECT bm.year, bm.hs6, bm.hs4, ca.importer AS dropped_importer, bm.exporter AS dropped_exporter,
+               bm.importer AS new_importer, bm.cif_kg AS cif_bm, bm.tau AS tau_bm, ca.fob_kg AS fob_ca,
+               ca.fob_kg * q.r / (1 - q.r) AS freight_cm,
+               (SELECT max(tau) FROM repaired t WHERE t.exporter = '{focal}' AND t.importer = bm.importer AND t.year = bm.year
+                AND t.hs6 = bm.hs6) AS own_tau,
+               (SELECT avg(tau) FROM repaired t WHERE t.importer = bm.importer AND t.year = bm.year AND t.hs6 = bm.hs6) AS mean_tau
+        FROM uv6 bm
+        JOIN uv6 ca ON ca.exporter = '{focal}' AND ca.year = bm.year AND ca.hs6 = bm.hs6 AND ca.importer <> bm.importer
+        JOIN quoted q ON q.importer = bm.importer AND q.year = bm.year AND q.hs4 = bm.hs4
+        WHERE bm.exporter <> '{focal}' AND bm.importer <> '{focal}'
+          AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.exporter = '{focal}' AND c.importer = bm.importer
+                          AND c.year = bm.year AND c.hs6 = bm.hs6)
+    ),
+    taxed AS (SELECT *, coalesce(own_tau, mean_tau, 0) / 100 AS tau_cm FROM pairs)
+    SELECT c.year, c.hs6, c.dropped_importer, c.dropped_exporter, c.new_importer, cif_bm - freight_cm - fob_ca AS cca_notau,
+           cif_bm * (1 + tau_bm) / (1 + tau_cm) - freight_cm - fob_ca / (1 + tau_cm) AS cca_tau,
+           CASE WHEN own_tau IS NOT NULL THEN 'own' WHEN mean_tau IS NOT NULL THEN 'market' ELSE 'none' END AS tariff_source
+    FROM taxed c
+    LEFT JOIN lane_totals lt ON lt.exporter = c.dropped_exporter AND lt.importer = c.new_importer
+                            AND lt.hs4 = c.hs4 AND lt.year = c.year
+    LEFT JOIN thresholds th ON th.importer = c.new_importer AND th.hs4 = c.hs4 AND th.year = c.year
+    WHERE coalesce(lt.fob > th.threshold, false) OR c.dropped_exporter IN (SELECT country FROM g_bypass)
+       OR c.dropped_importer IN (SELECT country FROM g_bypass)"""
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "publish_delivery": PUBLISH_DELIVERY_SQL,
+    "merge_late_revisions": MERGE_LATE_REVISIONS_SQL,
+    "lasting_diversions": LASTING_DIVERSIONS_SQL,
+    "untapped_markets": UNTAPPED_MARKETS_SQL,
     "load_raw_flows": LOAD_RAW_FLOWS_SQL,
     "load_tariff_lines": LOAD_TARIFF_LINES_SQL,
     "load_freight_rates": LOAD_FREIGHT_RATES_SQL,

@@ -32,6 +32,7 @@ from corridor.plans.store import StageStore, Written, code_version, input_finger
 from corridor.sources.schemas import INPUT_SCHEMAS
 from corridor.sources.tables import TradeTables, table_path
 from corridor.sources.writers import read_partitioned, replace_partitions, replace_table
+from corridor.operators.revisions import current_reports, dated_reports
 from corridor.operators.tariffs import FINAL_COLUMNS
 from corridor.operators.valuation import HARMONIZED_COLUMNS, VALUED_COLUMNS, add_world_totals
 
@@ -41,6 +42,7 @@ FINAL = "final"
 SCORES = "scores"
 SCORE_COUNTS = "score_counts"
 QUARANTINE = "quarantine"
+CURRENT = "current_flows"
 
 # Tables that come in yearly deliveries, with the column that names the year.
 DELIVERED = {"trade_flows": "batch_year", "tariff_lines": "batch_year", "freight_rates": "year"}
@@ -286,6 +288,27 @@ class StagedRun:
         """A pipeline whose final flows are the written ones, for score-level queries."""
         return self._pipeline(final=self.final(), rules=rules)
 
+    def current_flows(self) -> DataFrame:
+        """The last report of every lane, product and year over all deliveries, written by reported year.
+
+        Years whose acceptable reports are the same as before are left alone, so
+        neither the order of deliveries nor a repeated run matters.
+        """
+        m = self.store.marker(CURRENT)
+        before = json.loads(m["detail"]) if m is not None else {}
+        if before.get("version") != self.version:
+            t, shared = self.tables, self._shared()
+            reports = dated_reports(t.trade_flows, t.country_aliases, t.country_groups, self.rules)
+            now = {"version": self.version, "shared": shared, "years": year_digests([(reports, "year")])}
+            same = before.get("shared") == shared
+            changed = changed_years(before["years"] if same else {}, now["years"])
+            written = Written(json.loads(m["versions"]), m["columns"]) if same else None
+            if changed or written is None:
+                newer = self.store.write_years(current_reports(reports.where(F.col("year").isin(changed))), CURRENT)
+                written = newer if written is None else written.with_years(newer, changed)
+            self.store.mark(CURRENT, detail=json.dumps(now), written=written)
+        return self.store.read_years(CURRENT, self.store.written(CURRENT))
+
     # ---------------------------------------------------------- partial reruns
     def rescore_years(self, years) -> DataFrame:
         """Recompute the scores of ``years`` and replace only those; a year without final flows has none afterwards.
