@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,30 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+DOCUMENT = ("doc_id", "text", "lang", "source")
+
+
+def keeps_extra_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a step on documents accept further columns of any name.
+
+    They travel in one struct, so they can't clash with columns that the step
+    adds for itself. A result column of the step replaces one of the same name.
+    """
+
+    @wraps(step)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        extra = [c for c in docs.columns if c not in DOCUMENT]
+        if not extra:
+            return step(docs, *args, **kwargs)
+        packed = F.struct(*[F.col(f"`{c}`") for c in extra]).alias("extra_columns")
+        done = step(docs.select(*[c for c in docs.columns if c in DOCUMENT], packed), *args, **kwargs)
+        added = [c for c in done.columns if c not in (*DOCUMENT, "extra_columns")]
+        kept = [c for c in docs.columns if c in done.columns or (c in extra and c not in added)]
+        return done.select(*[F.col("extra_columns")[c].alias(c) if c in extra else c for c in kept if c not in added], *added)
+
+    return run
+
+
 ROW_KEY = ["_id_hash", "_text_hash"]
 
 

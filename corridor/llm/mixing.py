@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corridor.llm.common import ROW_KEY, read_table, running_totals, settled, with_row_key
+from corridor.llm.common import ROW_KEY, keeps_extra_columns, read_table, running_totals, settled, with_row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>{}\[\]!]"
@@ -79,10 +79,22 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     return joined.select("doc_id", *ROW_KEY, "source", "size", "source_size", "target", taken)
 
 
+@keeps_extra_columns
 def mixed_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """`docs` with all its columns, each row as often as the mix uses it; a part used is the text's first words."""
-    taken = mix_sources(docs, seed).where("taken > 0").select(*ROW_KEY, F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    used = with_row_key(docs).join(taken.dropDuplicates(ROW_KEY), ROW_KEY)
+    """`docs` with all its columns, each row as often as the mix uses it; a part used is the text's first words.
+
+    Rows that are equal in doc_id, text and source share out evenly what the mix takes of them.
+    """
+    key = [*ROW_KEY, "_source_hash"]
+    source = F.xxhash64("source").alias("_source_hash")
+    taken = mix_sources(docs, seed).groupBy(*ROW_KEY, source).agg(
+        F.max("size").alias("_size"), F.sum("taken").alias("_all"), F.count("*").alias("_copies")
+    )
+    used = with_row_key(docs).withColumn("_source_hash", F.xxhash64("source")).join(taken.where("_all > 0"), key)
+    # The copies are numbered in any order: only how many there are of them matters.
+    number = F.when(F.col("_copies") == 1, 0).otherwise(F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))) - 1)
+    used = used.withColumn("_taken", F.expr("_all div _copies")).withColumn("_number", number)
+    used = used.withColumn("_taken", F.col("_taken") + (F.col("_number") < F.col("_all") % F.col("_copies")).cast("long")).where("_taken > 0")
     whole = F.expr("transform(sequence(1, ceil(_taken / _size)), i -> least(_size, _taken - (i - 1) * _size))")
     cut = f"array_join(slice(regexp_extract_all(text, r'{WORD}[\\x20\\x09-\\x0D]*', 0), 1, cast(_words AS int)), '')"
     text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(F.expr(cut))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridor.llm.common import ROW_KEY, read_table, settled, with_row_key, without_rows
+from corridor.llm.common import ROW_KEY, keeps_extra_columns, read_table, settled, with_row_key, without_rows
 from corridor.llm.components import connected_components
 
 SEED = 42
@@ -210,6 +210,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     return hashed.join(classes, "bits").select("doc_id", *ROW_KEY, "bits", "component_id")
 
 
+@keeps_extra_columns
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 

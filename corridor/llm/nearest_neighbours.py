@@ -133,6 +133,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, visits
     or non-finite components take no part. All vectors have the same length.
     Equal vectors are as far from a query as each other, so only the k + 1
     smallest ids of each vector need comparing; equal queries are searched once.
+    Without usable vectors there are no rows.
     """
     rows = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), is_query.alias("asks"))
     rows = rows.where(usable("vector"))
@@ -141,6 +142,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, visits
     asked = rows.where("asks").select("id", "vector")
     queries = settled(asked.groupBy("vector").agg(F.min("id").alias("query")))
     sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["vector"]
+    if sample.empty:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     forest = fit_forest(np.array(sample.tolist(), np.float64).reshape(len(sample), -1))
     kind = vectors.schema["embedding"].dataType.simpleString()
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridor.llm.common import read_table
+from corridor.llm.common import keeps_extra_columns, read_table
 
 # In the order in which spans that start together are listed.
 KINDS = ["email", "ip", "card", "phone", "url", "account"]
@@ -133,6 +133,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(find, docs.select(rest).withColumn("spans", F.lit(None).cast(SPANS)).schema)
 
 
+@keeps_extra_columns
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with all its columns, personal data in `text` replaced by its kind in brackets. Null texts stay null."""
     names = docs.columns

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corridor.llm.common import ROW_KEY, read_table, settled, with_row_key, without_rows
+from corridor.llm.common import ROW_KEY, keeps_extra_columns, read_table, settled, with_row_key, without_rows
 
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -187,6 +187,7 @@ def judge_documents(docs: DataFrame, cutoff: float = CUTOFF, min_words: int = 50
     return judged.withColumn("kept", F.coalesce(~F.col("base_failed") & (F.col("distance") <= cutoff), F.lit(False)))
 
 
+@keeps_extra_columns
 def keep_good_documents(docs: DataFrame, **limits: float) -> DataFrame:
     """The rows of `docs` that the rules keep, with all their columns."""
     return without_rows(docs, judge_documents(docs, **limits).where("not kept")).select(docs.columns)

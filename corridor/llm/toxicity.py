@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridor.llm.common import read_table, settled
+from corridor.llm.common import keeps_extra_columns, read_table, settled
 
 DECAY = 0.5  # weight of each letter that a shared sequence spans
 SEQUENCE = 4  # letters of the longest shared sequence that counts; those one shorter count too
@@ -34,7 +34,9 @@ TRAINING_WORDS = 6_000  # of each label, at most
 LANDMARKS = 28
 LANDMARK_LETTERS = 8
 GRAM = 4
+EVIDENCE = 30.0  # likelihood ratio from which a word or sequence counts as typical of toxic documents
 THRESHOLD = 0.7
+REFITS = 4  # times that words on the wrong side are given more weight
 
 KNOWN_WORDS = 1_500_000  # scores that a worker remembers
 CHARACTERS_AT_ONCE = 4_000_000
@@ -169,7 +171,15 @@ def fit_words(toxic: dict[str, int], clean: dict[str, int], telling: set[str], l
     features = np.c_[features, np.ones(len(features))]
     target = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
     share = lambda counts, all_: all_ * np.sqrt(list(counts.values())) / np.sqrt(list(counts.values())).sum()
-    weights = _newton(features, target, np.r_[share(toxic, 2000.0), share(clean, 8000.0)])
+    cost = np.r_[share(toxic, 2000.0), share(clean, 8000.0)]
+    weights = _newton(features, target, cost)
+    for _ in range(REFITS):
+        # Ordinary words that are much like an insult would end up on its side for being few.
+        wrong = target * (features @ weights) < 0
+        if not wrong.any():
+            break
+        cost[wrong] *= 10
+        weights = _newton(features, target, cost)
     return Machine(chosen, (root @ weights[:-1]).astype(np.float32), float(weights[-1]))
 
 
@@ -206,7 +216,10 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int],
     counted = labelled.select("text", "toxic").mapInArrow(count, "word string, whole boolean, toxic long, clean long")
     counted = settled(counted.groupBy("word", "whole").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     more = F.log((F.col("toxic") / sizes[1] + 1e-9) / ((F.col("clean") + 0.5) / sizes[0]))
-    frequent = (F.col("toxic") >= 3) & (more > 3) & (F.col("clean") / sizes[0] * 100 < F.col("toxic") / sizes[1])
+    # Likelihood ratio against chance. Labels are often wrong, so rare words that only toxic documents have are many.
+    seen, part = F.col("toxic") + F.col("clean"), sizes[1] / (sizes[0] + sizes[1])
+    against_chance = 2 * (F.col("toxic") * F.log((F.col("toxic") + 1e-9) / (seen * part)) + F.col("clean") * F.log((F.col("clean") + 1e-9) / (seen * (1 - part))))
+    frequent = (against_chance > EVIDENCE) & (more > 3) & (F.col("clean") / sizes[0] * 100 < F.col("toxic") / sizes[1])
     telling = counted.where(~F.col("whole") & frequent)
     telling = [r["word"] for r in telling.orderBy(F.desc(F.col("toxic") * more), "word").limit(2000).collect()]
     words = counted.where("whole")
@@ -293,6 +306,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     return docs.join(F.broadcast(picked.select("doc_id", "toxic")), "doc_id").select("text", "toxic")
 
 
+@keeps_extra_columns
 def toxicity_scores(docs: DataFrame, machine: Machine | None) -> DataFrame:
     """`docs` without text, with score (0 to 1) and predicted (1 from THRESHOLD on).
 
