@@ -128,10 +128,9 @@ def split_terms(texts: pa.Array, in_term: np.ndarray) -> tuple[pa.StringArray, n
     first[1:] &= ~kept[:-1]
     starts = ends[:-1][np.diff(ends) > 0]
     first[starts] = kept[starts]
-    before = np.r_[0, np.cumsum(first)]
     at = np.r_[np.flatnonzero(first[kept]), kept.sum()].astype(np.int32)
     terms = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(SMALL_LETTERS[data[kept]]))
-    return terms, np.diff(before[ends])
+    return terms, np.diff(np.searchsorted(np.flatnonzero(first), ends))
 
 
 def in_parts(texts: pa.Array, most: int = 1 << 26) -> Iterator[tuple[int, int]]:
