@@ -38,14 +38,16 @@ def split_value(fob_reporter) -> tuple[F.Column, F.Column]:
 
 
 def value_flows(
-    clean: DataFrame, rates: DataFrame, tariffs: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES
+    clean: DataFrame, rates: DataFrame, tariffs: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Clean flows with a freight rate, their tariff, FOB value and freight money.
 
     ``rates`` are loaded freight rates; a flow without a non-null rate for its
     lane, year and heading is dropped, and two rate rows give two output rows.
     ``tariffs`` are the repaired tariffs (one per key); a flow without one gets
-    a NULL tau, filled later along the years.
+    a NULL tau, filled later along the years. ``carried`` columns of the flows
+    are kept.
     """
     usable = rates.where(F.col("freight").isNotNull()).select(
         "exporter", "importer", "year", "hs4", F.col("freight").alias("_rate")
@@ -55,7 +57,7 @@ def value_flows(
     df = df.join(taus, ["exporter", "importer", "year", "hs6"], "left")
     df = is_member(df, groups, "importer", rules.fob_reporter_group, "_fob_reporter")
     fob, freight = split_value(F.col("_fob_reporter"))
-    return df.withColumn("fob", fob).withColumn("freight", freight).select(*VALUED_COLUMNS)
+    return df.withColumn("fob", fob).withColumn("freight", freight).select(*VALUED_COLUMNS, *carried)
 
 
 def add_world_totals(valued: DataFrame) -> DataFrame:

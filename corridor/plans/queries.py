@@ -15,15 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corridor.config import DEFAULT_RULES
-from corridor.functions.countries import with_iso3
+from corridor.functions.countries import rename_countries, with_iso3
 from corridor.operators import basket as bk
 from corridor.operators import (
     allocation,
+    backtest,
     cleaning,
+    complexity,
+    forecasts,
     freight_model,
     imports,
     markets,
+    name_matching,
+    outliers,
+    recovery,
     reports,
+    rerouting,
     tariffs,
     untapped,
     valuation,
@@ -31,6 +38,7 @@ from corridor.operators import (
 from corridor.plans.pipeline import TradePipeline
 from corridor.plans.runs import QUARANTINE, changed_years, staged_run
 from corridor.plans.store import code_version, input_fingerprint
+from corridor.session import checkpoint_root
 from corridor.sources.schemas import INPUT_SCHEMAS
 from corridor.sources.tables import TradeTables, table_path
 
@@ -112,6 +120,41 @@ def country_name_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def country_name_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The likely harmonized name of each country spelling that no alias covers."""
+    t = TradeTables.from_folder(spark, base)
+    return name_matching.country_name_matches(country_name_audit(spark, base), t.country_aliases, t.country_groups, t.country_codes)
+
+
+def recover_lost_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Flows that are only dropped for a damaged country name or product code, mended and valued."""
+    p = _pipeline(spark, base)
+    t, rules = p.tables, p.rules
+    # The names come from a pass over all sources and are needed in each of them.
+    checkpoint_root(spark)
+    matches = country_name_matches(spark, base).checkpoint()
+    fixes = recovery.spelling_fixes(matches)
+    mended = TradePipeline(t.replace(
+        tariff_lines=rename_countries(t.tariff_lines, fixes, rules.tariffs_source),
+        freight_rates=rename_countries(t.freight_rates, fixes, rules.freight_source),
+    ), rules)
+    flows = cleaning.clean_flows(recovery.mended_flows(p.classified_flows, matches, rules), t.country_aliases, t.country_groups, rules)
+    valued = valuation.value_flows(flows, mended.freight_rates, mended.repaired_tariffs, t.country_groups, rules, recovery.RAW_COLUMNS)
+    return valued.select(*recovery.RAW_COLUMNS, *[c for c in valuation.VALUED_COLUMNS if c != "hs6_desc"])
+
+
+def forecast_lane_trade(spark: SparkSession, base: str) -> DataFrame:
+    """Forecasts of next year's trade per lane and product, with a test on the latest year."""
+    p = _pipeline(spark, base)
+    return forecasts.forecast_lane_trade(p.clean_flows, max(p.rules.years))
+
+
+def rerouted_trade(spark: SparkSession, base: str) -> DataFrame:
+    """Trade that may dodge a tariff rise by moving through a third country."""
+    p = _pipeline(spark, base)
+    return rerouting.rerouted_trade(p.clean_flows, p.repaired_tariffs)
+
+
 def harmonization_audit(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows per delivery year removed at each harmonization rule, and rows kept."""
     return cleaning.harmonization_audit(_pipeline(spark, base).classified_flows)
@@ -196,6 +239,16 @@ def approx_partner_counts(spark: SparkSession, base: str) -> DataFrame:
     return markets.approx_partner_counts(_harmonized(spark, base))
 
 
+def export_complexity(spark: SparkSession, base: str) -> DataFrame:
+    """How complex each country's exports and each product are, per year."""
+    return complexity.export_complexity(_harmonized(spark, base))
+
+
+def next_export_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products Canada is not strong in yet, with their closeness to those it exports strongly."""
+    return complexity.next_export_products(_harmonized(spark, base))
+
+
 def final_tariff_panel(spark: SparkSession, base: str) -> DataFrame:
     """The filled tariff of each lane, product and year, with the rule that set it."""
     return tariffs.final_tariff_panel(_harmonized(spark, base))
@@ -393,6 +446,18 @@ def lasting_diversions(spark: SparkSession, base: str) -> DataFrame:
     return reports.lasting_diversions(_scores(spark, base))
 
 
+def unit_value_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Flows with an implausible price per kg, and the profitable HS6 diversions that rest on each."""
+    scores = _scores(spark, base).where(F.col("product_level") == "HS6")
+    return outliers.unit_value_outliers(_scoring(spark, base).hs6_unit_values, scores)
+
+
+def score_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Whether Canada's sales grew more where the HS4 diversion gain had been high."""
+    run = staged_run(spark, base)
+    return backtest.score_backtest(run.scores().where(F.col("product_level") == "HS4"), run.final(), run.rules)
+
+
 def score_level_counts(spark: SparkSession, base: str) -> DataFrame:
     """The written audit of score rows per year, level and product-code length."""
     return staged_run(spark, base).score_counts()
@@ -444,8 +509,6 @@ def level_score_comparison(spark: SparkSession, base: str) -> DataFrame:
     return reports.level_score_comparison(_scores(spark, base))
 
 
-
-
 # ------------------------------------------------------------------- streaming
 
 

@@ -693,8 +693,6 @@ SCORES_BY_PARTNER_BLOC_SQL = _query(
        avg(cca_tau) AS mean_tau, max(cca_tau) AS best_tau, avg(cca_tau - cca_notau) AS mean_effect
 FROM scores GROUP BY ALL"""
 )
-
-# Query name -> reference SQL.
 LASTING_DIVERSIONS_SQL = _query(
     """WITH paying AS (
         SELECT product_level, product_code, dropped_importer, new_importer, year, max(cca_tau) AS gain
@@ -762,7 +760,154 @@ UNTAPPED_MARKETS_SQL = _query(
        OR c.dropped_importer IN (SELECT country FROM g_bypass)"""
 )
 
+COUNTRY_NAME_MATCHES_SQL = f"""WITH audit AS ({COUNTRY_NAME_AUDIT_SQL}),
+    outside AS (SELECT DISTINCT country AS name FROM country_groups WHERE group_name = 'excluded'),
+    known AS (
+        SELECT name FROM country_aliases UNION SELECT country FROM country_groups WHERE group_name <> 'excluded'
+        UNION SELECT name FROM country_codes WHERE name NOT IN (SELECT alias FROM country_aliases) AND name NOT IN (FROM outside)
+    ),
+    plain AS (
+        SELECT source, raw_name, rows, trim(regexp_replace(lower(strip_accents(raw_name)), '\\s+', ' ', 'g')) AS f FROM audit
+        WHERE NOT excluded AND raw_name NOT IN (FROM known)
+          AND NOT EXISTS (SELECT 1 FROM country_aliases a WHERE a.source = audit.source AND a.alias = audit.raw_name)
+    ),
+    spelt AS (
+        SELECT DISTINCT trim(regexp_replace(lower(strip_accents(s)), '\\s+', ' ', 'g')) AS f, name
+        FROM (SELECT name AS s, name FROM known UNION SELECT alias, name FROM country_aliases)
+    ),
+    found AS (
+        SELECT p.source, p.raw_name, 1 AS step, s.name FROM plain p JOIN spelt s ON p.f = s.f
+        UNION SELECT p.source, p.raw_name, 2, o.name FROM plain p
+            JOIN outside o ON p.f = trim(regexp_replace(lower(strip_accents(o.name)), '\\s+', ' ', 'g'))
+        UNION SELECT p.source, p.raw_name, 3, s.name FROM plain p JOIN spelt s ON length(p.f) >= 5 AND levenshtein(p.f, s.f) = 1
+    ),
+    first_step AS (
+        SELECT source, raw_name, step, min(name) AS name, count(*) AS names FROM found f
+        WHERE step = (SELECT min(step) FROM found e WHERE e.source = f.source AND e.raw_name = f.raw_name) GROUP BY ALL
+    )
+    SELECT p.source, p.raw_name, CASE WHEN names = 1 THEN ['same', 'excluded', 'misspelt'][step] ELSE 'none' END AS kind,
+           CASE WHEN names = 1 THEN name END AS match, p.rows
+    FROM plain p LEFT JOIN first_step USING (source, raw_name)"""
+# The stored rows that get no value, mended and valued; hs6_desc carries what was stored.
+RECOVER_LOST_FLOWS_SQL = f"""WITH matches AS MATERIALIZED ({COUNTRY_NAME_MATCHES_SQL}),
+    fixes AS (SELECT source, raw_name, match FROM matches WHERE kind IN ('same', 'misspelt')),
+    valued_keys AS MATERIALIZED ({_query("SELECT DISTINCT exporter, importer, year, substr(hs6, 1, 4) AS hs4 FROM valued")}),
+    lost AS MATERIALIZED (
+        SELECT f.* FROM main.trade_flows f
+        LEFT JOIN (SELECT DISTINCT alias, name FROM country_aliases WHERE source = 'flows') ae ON ae.alias = f.exporter
+        LEFT JOIN (SELECT DISTINCT alias, name FROM country_aliases WHERE source = 'flows') ai ON ai.alias = f.importer
+        LEFT JOIN valued_keys k ON k.exporter = coalesce(ae.name, f.exporter) AND k.importer = coalesce(ai.name, f.importer)
+                               AND k.year = f.batch_year AND k.hs4 = substr(f.hs6, 1, 4)
+        WHERE k.hs4 IS NULL
+    ),
+    trade_flows AS (
+        SELECT f.* REPLACE (coalesce(e.match, f.exporter) AS exporter, coalesce(i.match, f.importer) AS importer,
+                            CASE WHEN regexp_full_match(hs6, '[0-9]{{5}}') THEN '0' || hs6 ELSE hs6 END AS hs6,
+                            concat_ws('|', f.exporter, f.importer, f.hs6) AS hs6_desc)
+        FROM lost f
+        LEFT JOIN fixes e ON e.source = 'flows' AND e.raw_name = f.exporter
+        LEFT JOIN fixes i ON i.source = 'flows' AND i.raw_name = f.importer
+        WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.source = 'flows' AND m.kind = 'excluded' AND m.raw_name IN (f.exporter, f.importer))
+    ),
+    tariff_lines AS (
+        SELECT l.* REPLACE (coalesce(e.match, l.exporter) AS exporter, coalesce(i.match, l.importer) AS importer)
+        FROM main.tariff_lines l
+        LEFT JOIN fixes e ON e.source = 'tariffs' AND e.raw_name = l.exporter
+        LEFT JOIN fixes i ON i.source = 'tariffs' AND i.raw_name = l.importer
+    ),
+    freight_rates AS (
+        SELECT r.* REPLACE (coalesce(e.match, r.exporter) AS exporter, coalesce(i.match, r.importer) AS importer)
+        FROM main.freight_rates r
+        LEFT JOIN fixes e ON e.source = 'freight' AND e.raw_name = r.exporter
+        LEFT JOIN fixes i ON i.source = 'freight' AND i.raw_name = r.importer
+    )
+    SELECT split_part(hs6_desc, '|', 1) AS raw_exporter, split_part(hs6_desc, '|', 2) AS raw_importer, split_part(hs6_desc, '|', 3) AS raw_hs6,
+           exporter, importer, year, hs6, primary_value, freight, tau, fob, kg
+    FROM ({_query("SELECT * FROM valued")})"""
+REROUTED_TRADE_SQL = _query(
+    """WITH lanes AS MATERIALIZED (SELECT exporter AS e, importer AS i, year AS y, hs6 AS p, sum(kg) AS kg FROM clean GROUP BY ALL),
+    moves AS MATERIALIZED (
+        SELECT coalesce(n.e, b.e) AS e, coalesce(n.i, b.i) AS i, coalesce(n.y, b.y + 1) AS y, coalesce(n.p, b.p) AS p,
+               coalesce(n.kg, 0) - coalesce(b.kg, 0) AS change
+        FROM lanes n FULL JOIN lanes b ON n.e = b.e AND n.i = b.i AND n.p = b.p AND n.y = b.y + 1
+    ),
+    rates_paid AS MATERIALIZED (SELECT exporter AS e, importer AS i, year AS y, hs6 AS p, tau FROM repaired)
+    SELECT t.y AS year, t.p AS hs6, t.e AS origin, v.i AS via, t.i AS market, b.tau AS tariff_before, t.tau AS tariff,
+           -d.change AS lost_kg, least(-d.change, v.change, w.change) AS rerouted_kg
+    FROM rates_paid t
+    JOIN rates_paid b ON (b.e, b.i, b.p, b.y) = (t.e, t.i, t.p, t.y - 1) AND t.tau > b.tau
+    JOIN moves d ON (d.e, d.i, d.p, d.y) = (t.e, t.i, t.p, t.y) AND d.change < 0
+    JOIN moves v ON (v.e, v.p, v.y) = (t.e, t.p, t.y) AND v.change > 0
+    JOIN moves w ON (w.e, w.i, w.p, w.y) = (v.i, t.i, t.p, t.y) AND w.change > 0
+    JOIN rates_paid u ON (u.e, u.i, u.p, u.y) = (v.i, t.i, t.p, t.y) AND u.tau < t.tau
+    WHERE t.e <> t.i AND t.e <> v.i AND v.i <> t.i"""
+)
+UNIT_VALUE_OUTLIERS_SQL = _query(
+    """WITH priced AS (SELECT *, ln(cif_kg) - median(ln(cif_kg)) OVER w AS off, median(ln(cif_kg)) OVER w AS m
+        FROM uv6 WINDOW w AS (PARTITION BY year, hs6)),
+    spread AS (SELECT year, hs6, median(abs(off)) AS d FROM priced GROUP BY ALL),
+    gains AS MATERIALIZED (SELECT year, product_code AS hs6, new_exporter AS c, dropped_importer AS a, dropped_exporter AS b, new_importer AS m
+        FROM scores6 WHERE cca_tau > 0),
+    used AS (
+        SELECT year, hs6, e, i, count(*) AS n FROM (
+            SELECT year, hs6, b AS e, m AS i FROM gains UNION ALL SELECT year, hs6, c, a FROM gains UNION ALL SELECT year, hs6, c, m FROM gains)
+        GROUP BY ALL
+    )
+    SELECT p.year, p.hs6, p.exporter, p.importer, p.cif_kg, exp(p.m) AS median_cif_kg, p.cif_kg / exp(p.m) AS times,
+           coalesce(u.n, 0) AS diversions
+    FROM priced p JOIN spread s ON s.year = p.year AND s.hs6 = p.hs6
+    LEFT JOIN used u ON (u.year, u.hs6, u.e, u.i) = (p.year, p.hs6, p.exporter, p.importer)
+    WHERE s.d > 0 AND abs(p.off) > 5 * s.d"""
+)
+NEXT_EXPORT_PRODUCTS_SQL = _query(
+    """WITH sums AS MATERIALIZED (SELECT year, exporter, hs6, sum(fob) AS fob FROM harmonized GROUP BY ALL HAVING sum(fob) > 0),
+    strong AS MATERIALIZED (
+        SELECT year, exporter, hs6 FROM sums
+        QUALIFY fob / sum(fob) OVER (PARTITION BY year, exporter)
+             >= sum(fob) OVER (PARTITION BY year, hs6) / sum(fob) OVER (PARTITION BY year)
+    ),
+    k AS (SELECT year, hs6, count(*) AS k FROM strong GROUP BY ALL),
+    near AS (
+        SELECT a.year, a.hs6 AS p, b.hs6 AS q, count(*) / greatest(any_value(ka.k), any_value(kb.k)) AS proximity
+        FROM strong a JOIN strong b ON a.year = b.year AND a.exporter = b.exporter AND a.hs6 <> b.hs6
+        JOIN k ka ON ka.year = a.year AND ka.hs6 = a.hs6 JOIN k kb ON kb.year = b.year AND kb.hs6 = b.hs6
+        GROUP BY ALL
+    ),
+    own AS (SELECT year, hs6 FROM strong WHERE exporter = '{focal}'),
+    close AS (
+        SELECT n.year, n.p, coalesce(sum(proximity) FILTER (o.hs6 IS NOT NULL), 0) / sum(proximity) AS closeness
+        FROM near n LEFT JOIN own o ON o.year = n.year AND o.hs6 = n.q GROUP BY ALL
+    )
+    SELECT k.year, k.hs6, c.closeness, sum(s.fob) AS world_fob, coalesce(sum(s.fob) FILTER (s.exporter = '{focal}'), 0) AS focal_fob
+    FROM k JOIN sums s ON s.year = k.year AND s.hs6 = k.hs6 LEFT JOIN close c ON c.year = k.year AND c.p = k.hs6
+    WHERE (k.year, k.hs6) NOT IN (SELECT (year, hs6) FROM own)
+    GROUP BY ALL"""
+)
+SCORE_BACKTEST_SQL = _query(
+    """WITH routes AS (
+        SELECT year, product_code AS h, new_importer AS i, ntile(5) OVER (PARTITION BY year ORDER BY max(cca_tau), product_code, new_importer) AS fifth
+        FROM scores4 WHERE year BETWEEN 2016 AND 2021 GROUP BY year, product_code, new_importer
+    ),
+    sales AS (
+        SELECT year, substr(hs6, 1, 4) AS h, importer AS i, coalesce(sum(fob) FILTER (exporter = '{focal}'), 0) AS fob, sum(fob) AS market
+        FROM final GROUP BY ALL
+    )
+    SELECT r.year, CAST(fifth AS INTEGER) AS fifth, count(*) AS routes, count(*) FILTER (coalesce(n.fob, 0) > coalesce(s.fob, 0)) AS grown,
+           coalesce(sum(s.fob), 0) AS fob, coalesce(sum(n.fob), 0) AS next_fob,
+           coalesce(sum(s.market), 0) AS market_fob, coalesce(sum(n.market), 0) AS next_market_fob
+    FROM routes r LEFT JOIN sales s ON (s.year, s.h, s.i) = (r.year, r.h, r.i)
+    LEFT JOIN sales n ON (n.year, n.h, n.i) = (r.year + 1, r.h, r.i)
+    GROUP BY ALL"""
+)
+
+# Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
+    "country_name_matches": COUNTRY_NAME_MATCHES_SQL,
+    "recover_lost_flows": RECOVER_LOST_FLOWS_SQL,
+    "rerouted_trade": REROUTED_TRADE_SQL,
+    "unit_value_outliers": UNIT_VALUE_OUTLIERS_SQL,
+    "next_export_products": NEXT_EXPORT_PRODUCTS_SQL,
+    "score_backtest": SCORE_BACKTEST_SQL,
     "publish_delivery": PUBLISH_DELIVERY_SQL,
     "merge_late_revisions": MERGE_LATE_REVISIONS_SQL,
     "lasting_diversions": LASTING_DIVERSIONS_SQL,

@@ -16,7 +16,8 @@ ODD_CHECKED = [
     "clean_flows", "repair_tariffs", "dedupe_tariff_lines", "quarantine_bad_flows", "country_name_audit",
     "harmonize_flows", "fill_tariff_gaps", "final_tariff_panel", "score_export_diversions",
     "score_material_share", "supplier_concentration", "publish_delivery", "merge_late_revisions", "untapped_markets",
-    "lasting_diversions",
+    "lasting_diversions", "country_name_matches", "recover_lost_flows", "rerouted_trade",
+    "unit_value_outliers", "next_export_products", "score_backtest",
 ]
 
 
