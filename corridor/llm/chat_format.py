@@ -65,13 +65,13 @@ def field_paths(kind: DataType, at: str = "") -> Iterator[str]:
         yield at
 
 
-def choose_layout(schema: StructType) -> Layout:
-    """The mapping for a schema: by the hash of its paths, else by the hash of those that a mapping reads.
+def choose_layout(schema: StructType, key: str = "conv_id") -> Layout:
+    """The mapping for a schema: by the hash of its paths other than `key`, else by the hash of those that a mapping reads.
 
     Columns that no layout knows don't matter. If several layouts fit, the
     first in LAYOUTS is taken.
     """
-    paths = frozenset(field_paths(schema))
+    paths = frozenset(field_paths(schema)) - {key}
     if found := MAPPINGS.get(fingerprint(paths)):
         return found
     for key, layout in MAPPINGS.items():
@@ -87,7 +87,7 @@ def canonical_turns(records: DataFrame, key: str = "conv_id") -> DataFrame:
     are ordered by role and text. Null roles and texts become empty, a null
     list of turns an empty one. Repeated rows of other layouts stay repeated.
     """
-    layout = choose_layout(records.schema)
+    layout = choose_layout(records.schema, key)
     if layout is ROWS:
         turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
         grouped = records.groupBy(key).agg(F.array_sort(F.collect_list(turn)).alias("turns"))

@@ -4,7 +4,8 @@ A document's token ids are cut into pieces whose lengths are the powers of two
 in its length, the longest first; lengths beyond the longest sequence repeat
 it. Every piece is a sequence of its own, so none crosses documents and none
 needs padding. Sequences of one length form a bucket, from which batches of
-equal shape are drawn.
+equal shape are drawn; the pieces of a slice of documents leave bucket by
+bucket.
 """
 
 from __future__ import annotations
@@ -141,7 +142,8 @@ def pack_documents(docs: DataFrame, vocabulary: tuple[bytes, str], longest: int
                 done += len(texts)
                 numbers = (pa.array(c, pa.int64()) for c in (start, length, total))
                 columns = [rows["doc_id"].take(pa.array(row, pa.int64())), *numbers, pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
+                pieces = pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
+                yield pieces.take(pa.array(np.argsort(-np.array(length), kind="stable")))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = kept.mapInArrow(pack, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")

@@ -33,7 +33,14 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"(?:https?|ftp|ssh|mailto)$", re.I)
 ADDRESS = re.compile(r"://[^\s<>\"'|]*[^\s<>\"'|.,;:!?)\]}*$%&#]")
-ACCOUNT = re.compile(r"(?: (?:number|no\.?|nr\.?|id))?[ \t]{0,2}[:=#]?[ \t]{0,2}[\"']?((?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[A-Za-z0-9_-]{6,}))")
+# A label or sign that introduces an identifier, then the identifier: in groups like a bank account, or one word.
+ACCOUNT = re.compile(
+    r"((?i: (?:number|no\.?|nr\.?|id)(?![a-z]))?[ \t]{0,2}[:=#]?)[ \t]{0,2}[\"']?"
+    r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9_-])|[A-Za-z0-9_-]{6,})"
+)
+BANK_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+BANK_CUES = {"account", "iban", "konto", "compte", "cuenta"}
+YEARS_OR_DATE = re.compile(r"(?:19|20)[0-9]{2}[-_][0-9]{2,4}(?:[-_][0-9]{2})?")
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -54,6 +61,27 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def passes_bank_check(code: str) -> bool:
+    """Check digits of an international bank account number: moved to the end, with letters from 10 on, it leaves 1 modulo 97."""
+    code = code.replace(" ", "")
+    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def account_length(found: str, cue: str, introduced: bool) -> int:
+    """Characters of `found` that are an account identifier, 0 if it is none.
+
+    What looks like an international bank account number must pass its check;
+    capitals that follow it are left out. Others need four digits and may be no
+    years or date, and a short plain number needs a label or sign before it.
+    """
+    if cue in BANK_CUES and BANK_ACCOUNT.match(found):
+        ends = [i for i in range(len(found), 14, -1) if i == len(found) or found[i] == " "]
+        return next((i for i in ends if passes_bank_check(found[:i])), 0)
+    word = found.split(" ")[0]
+    short = word.isdigit() and len(word) < 8 and not introduced
+    return 0 if short or len(_only_digits(word)) < 4 or YEARS_OR_DATE.fullmatch(word) else len(word)
+
+
 def _only_digits(found: str) -> str:
     return "".join(DIGITS.findall(found))
 
@@ -99,9 +127,9 @@ def find_spans(text: str | None, anchors: ahocorasick.Automaton) -> list[tuple[s
                 spans.append(("url", scheme.start(), found.end()))
         elif at >= free["account"] and not (at and text[at - 1].isalnum()):
             found = ACCOUNT.match(text, last + 1)
-            if found and sum(c in "0123456789" for c in found[1]) >= 4:
-                free["account"] = found.end()
-                spans.append(("account", found.start(1), found.end()))
+            if found and (size := account_length(found[2], text[at : last + 1].lower(), bool(found[1].strip()))):
+                free["account"] = found.start(2) + size
+                spans.append(("account", found.start(2), found.start(2) + size))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -2,8 +2,9 @@
 
 Each document becomes a short vector of transformed text statistics. For each
 language and source a minimum covariance determinant estimate is fitted: the
-mean and covariance of the most central half of its documents,
-refined by concentration steps. A document whose Mahalanobis distance from
+mean and covariance of the most central half of its documents. Concentration
+steps refine several starts, and the one that ends with the smallest
+determinant is taken. A document whose Mahalanobis distance from
 that centre is beyond the cutoff is rejected. The junk that the estimate is
 meant to find does not shift it, as long as it is a minority.
 """
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corridor.llm.common import ROW_KEY, keeps_extra_columns, read_table, settled, with_row_key, without_rows
@@ -39,6 +40,7 @@ FEATURES = [
     ("exclaim", "sqrt(n_exclaim / (n_words + 1))", 0.05),
 ]
 CENTRAL_SHARE = 0.5
+MIDDLE_HALF = 1.349  # width of the middle half of a normal distribution, in standard deviations
 STEPS = 3
 PRIOR_DOCUMENTS = 50  # weight of the whole language in the estimate of one source
 CUTOFF = 60.0  # squared distance
@@ -110,12 +112,37 @@ def _distance(size: int) -> F.Column:
 
 
 def _measured(vectors: DataFrame, model: DataFrame, size: int) -> DataFrame:
+    """`vectors` with their distance from the centre of their language and source, once for each start in `model`."""
     near = vectors["lang"].eqNullSafe(model["m_lang"]) & vectors["source"].eqNullSafe(model["m_source"])
-    return vectors.join(model, near, "left").withColumn("distance", _distance(size)).drop("m_lang", "m_source", "centre", "inverse")
+    return vectors.join(model, near, "left").withColumn("distance", _distance(size)).drop("m_lang", "m_source", "centre", "inverse", "log_det")
+
+
+def _starts(passed: DataFrame, floors: list[float]) -> DataFrame:
+    """Three first guesses for each language and source, without correlations.
+
+    Medians with the least deviations, medians with the spread of the middle
+    half, and plain means and deviations.
+    """
+    x = [F.col("x")[i] for i in range(len(floors))]
+    found = passed.groupBy(F.col("lang").alias("m_lang"), F.col("source").alias("m_source")).agg(
+        F.array(*[F.percentile_approx(v, [0.25, 0.5, 0.75], 1000) for v in x]).alias("q"),
+        F.array(*map(F.avg, x)).alias("mean"), F.array(*map(F.stddev_pop, x)).alias("deviation"),
+    )
+    zero, size = F.lit(0.0), len(floors)
+
+    def start(name: str, centre: Column, deviations: list[Column]) -> Column:
+        inverse = [1 / (d * d) if i == j else zero for i, d in enumerate(deviations) for j in range(size)]
+        return F.struct(F.lit(name).alias("start"), centre.alias("centre"), F.array(*inverse).alias("inverse"))
+
+    least, medians = list(map(F.lit, floors)), F.transform("q", lambda q: q[1])
+    middle = [F.greatest(f, (F.col("q")[i][2] - F.col("q")[i][0]) / MIDDLE_HALF) for i, f in enumerate(least)]
+    plain = [F.greatest(f, F.col("deviation")[i]) for i, f in enumerate(least)]
+    starts = [start("least", medians, least), start("middle", medians, middle), start("plain", F.col("mean"), plain)]
+    return settled(found.select("m_lang", "m_source", F.explode(F.array(*starts)).alias("s")).select("m_lang", "m_source", "s.*"))
 
 
 def _fitted(central: DataFrame, floors: list[float]) -> DataFrame:
-    """One row for each language and source: centre and inverse covariance of its central documents.
+    """One row for each language, source and start: centre and inverse covariance of its central documents.
 
     The language's central documents count as PRIOR_DOCUMENTS further ones,
     so a source with few documents leans on its language.
@@ -123,10 +150,10 @@ def _fitted(central: DataFrame, floors: list[float]) -> DataFrame:
     size = len(floors)
     x = [F.col("x")[i] for i in range(size)]
     products = [x[i] * x[j] for i in range(size) for j in range(size)]
-    sums = central.groupBy("lang", "source").agg(
+    sums = central.groupBy("lang", "source", "start").agg(
         F.count("*").cast("double").alias("n"), F.array(*map(F.sum, x)).alias("s"), F.array(*map(F.sum, products)).alias("q")
     )
-    language = Window.partitionBy("lang")
+    language = Window.partitionBy("lang", "start")
     total = F.sum("n").over(language)
     pooled = lambda c, k: F.array(*[F.sum(F.col(c)[i]).over(language) / total for i in range(k)])
     moments = sums.withColumns({"ls": pooled("s", size), "lq": pooled("q", size * size)})
@@ -140,11 +167,11 @@ def _fitted(central: DataFrame, floors: list[float]) -> DataFrame:
                 centre = (np.array(r.s) + PRIOR_DOCUMENTS * np.array(r.ls)) / weight
                 second = (np.array(r.q) + PRIOR_DOCUMENTS * np.array(r.lq)) / weight
                 spread = second.reshape(size, size) - np.outer(centre, centre) + least
-                out.append((r.lang, r.source, centre, np.linalg.inv(spread).ravel()))
-            yield pd.DataFrame(out, columns=["m_lang", "m_source", "centre", "inverse"])
+                out.append((r.lang, r.source, r.start, centre, np.linalg.inv(spread).ravel(), np.linalg.slogdet(spread)[1]))
+            yield pd.DataFrame(out, columns=["m_lang", "m_source", "start", "centre", "inverse", "log_det"])
 
     kinds = {f.name: f.dataType.simpleString() for f in central.select("lang", "source").schema}
-    schema = f"m_lang {kinds['lang']}, m_source {kinds['source']}, centre array<double>, inverse array<double>"
+    schema = f"m_lang {kinds['lang']}, m_source {kinds['source']}, start string, centre array<double>, inverse array<double>, log_det double"
     return settled(moments.mapInPandas(invert, schema))
 
 
@@ -167,22 +194,18 @@ def judge_documents(docs: DataFrame, cutoff: float = CUTOFF, min_words: int = 50
         .withColumn("x", F.array(*[F.expr(e).cast("double") for _, e, _ in FEATURES]))
     )
     passed = vectors.where(~F.col("base_failed"))
-    # Start: distances from the medians, each statistic on the scale of its least deviation.
-    medians = settled(
-        passed.groupBy(F.col("lang").alias("m_lang"), F.col("source").alias("m_source")).agg(
-            F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)]).alias("centre")
-        )
-    )
-    model = medians.withColumn("inverse", F.array(*[F.lit(v) for v in np.diag(1 / np.square(floors)).ravel().tolist()]))
+    model = _starts(passed, floors)
     for _ in range(STEPS):
         measured = _measured(passed, model, size)
         limits = settled(
-            measured.groupBy(F.col("lang").alias("m_lang"), F.col("source").alias("m_source")).agg(
+            measured.groupBy(F.col("lang").alias("m_lang"), F.col("source").alias("m_source"), F.col("start").alias("m_start")).agg(
                 F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit")
             )
         )
-        near = measured["lang"].eqNullSafe(limits["m_lang"]) & measured["source"].eqNullSafe(limits["m_source"])
+        near = measured["lang"].eqNullSafe(limits["m_lang"]) & measured["source"].eqNullSafe(limits["m_source"]) & (F.col("start") == F.col("m_start"))
         model = _fitted(measured.join(limits, near).where("distance <= limit"), floors)
+    tightest = F.min_by(F.struct("centre", "inverse"), F.struct("log_det", "start")).alias("best")
+    model = settled(model.groupBy("m_lang", "m_source").agg(tightest)).select("m_lang", "m_source", "best.*")
     judged = _measured(vectors, model, size).select("doc_id", *ROW_KEY, *COUNTS, "base_failed", "distance")
     return judged.withColumn("kept", F.coalesce(~F.col("base_failed") & (F.col("distance") <= cutoff), F.lit(False)))
 

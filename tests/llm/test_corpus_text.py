@@ -95,6 +95,19 @@ def test_personal_data_spans():
     assert personal_data.mask_spans("to a@b.cd now", personal_data.find_spans("to a@b.cd now", anchors)) == "to [EMAIL] now"
 
 
+def test_account_identifiers_are_checked():
+    """Invented identifiers; the bank account is the public example of its format."""
+    anchors = personal_data.build_anchors()
+    cases = {
+        "IBAN DE89 3704 0044 0532 0130 00 THE END": ["DE89 3704 0044 0532 0130 00"], "iban: DE89370400440532013000.": ["DE89370400440532013000"],
+        "IBAN DE88 3704 0044 0532 0130 00": [], "account 2019-2020": [], "account 2020-01-02": [], "token 100000": [], "token: 100000": ["100000"],
+        "Account Number: 12345678": ["12345678"], "account nothing1234": ["nothing1234"], "konto 12345678 x": ["12345678"], "account balance": [],
+        'token = "AB12CDEF34567890XY"': ["AB12CDEF34567890XY"], "accountant 12345678": [],
+    }
+    for text, expected in cases.items():
+        assert [text[a:b] for k, a, b in personal_data.find_spans(text, anchors) if k == "account"] == expected, text
+
+
 def test_masking_keeps_columns(docs):
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns and Counter(masked.collect()) == Counter(docs.collect())

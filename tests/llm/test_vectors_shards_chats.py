@@ -61,6 +61,9 @@ def test_layouts_become_the_same_turns(spark):
     ]
     for table in tables:
         assert read_back(table) == expected
+    # The conversation's key is no part of the fingerprint.
+    paths = frozenset(chat_format.field_paths(tables[-1].schema)) - {"conv_id"}
+    assert chat_format.MAPPINGS[chat_format.fingerprint(paths)] is chat_format.choose_layout(tables[-1].schema)
     with pytest.raises(ValueError):
         chat_format.canonical_turns(spark.range(1))
 
