@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from corridor.operators.allocation import allocate_diversions
+from corridor.operators.allocation import allocate_diversions, stocked_pairs, with_stocks
 from corridor.operators.freight_model import estimate_missing_freight
 from corridor.operators.reports import lasting_diversions, score_changes
 from corridor.plans import queries
@@ -59,6 +59,14 @@ def test_allocation_equals_a_plain_loop(spark, seed):
                for y, h, a, b, m, gain in scores if gain > 0)
 
 
+def test_stocks_of_legs_equal_stocks_of_pairs(spark):
+    p = StagedRun(spark, data_dir("sf0.001")).scoring_pipeline()
+    lanes = p.heading_effective_tariff
+    of_pairs, of_legs = with_stocks(p.diversion_scores_hs4, lanes), stocked_pairs(p.hs4_legs, lanes)
+    found = sorted(map(tuple, of_legs.collect()))
+    assert found and found == sorted(map(tuple, of_pairs.select(of_legs.columns).collect()))
+
+
 def test_allocation_of_written_scores(spark):
     """The same on the diversions of the small tables."""
     small = data_dir("sf0.001")
