@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from corridor import session
 from corridor.session import checkpoint_root
 
 
@@ -19,3 +20,17 @@ def test_cluster_needs_a_shared_folder():
             checkpoint_root(made_up_session(master))
         assert checkpoint_root(made_up_session(master, "/shared/work/")) == "/shared/work"
     assert checkpoint_root(made_up_session("local[4]")).endswith("corridor-checkpoints")
+
+
+def test_partitions_follow_the_input(spark, scratch_dir, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.range(1000).write.parquet(f"{scratch_dir}/rows")
+    try:
+        session.fit_partitions(spark, [f"{scratch_dir}/rows"])
+        assert spark.conf.get(setting) == before
+        monkeypatch.setattr(session, "INPUT_OF_PARTITION", 50)
+        session.fit_partitions(spark, [f"{scratch_dir}/rows"])
+        assert int(spark.conf.get(setting)) > int(before)
+    finally:
+        spark.conf.set(setting, before)
