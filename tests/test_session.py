@@ -1,4 +1,4 @@
-"""Where intermediate tables go."""
+"""Where intermediate tables go, and how they are written."""
 
 from types import SimpleNamespace
 
@@ -6,6 +6,7 @@ import pytest
 
 from corridor import session
 from corridor.session import checkpoint_root
+from corridor.sources.writers import write_in_place
 
 
 def made_up_session(master, folder=None):
@@ -34,3 +35,12 @@ def test_partitions_follow_the_input(spark, scratch_dir, monkeypatch):
         assert int(spark.conf.get(setting)) > int(before)
     finally:
         spark.conf.set(setting, before)
+
+
+def test_stages_are_written_by_the_tasks_that_compute_them(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "cast(id % 2 + 2020 as int) AS year")
+    write_in_place(rows, f"{scratch_dir}/stage")
+    written = spark.read.parquet(f"{scratch_dir}/stage")
+    assert len(written.inputFiles()) == 8 and written.count() == 400  # a file for each task and year
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
