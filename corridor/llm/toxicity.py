@@ -2,11 +2,14 @@
 
 A subsequence kernel compares two words by the letter sequences they share,
 with gaps, where longer gaps count less. An insult thus stays close to itself
-when letters are put in, left out or set apart. The machine is trained on words
-of labelled sentences: those that set toxic documents apart, against words of
-clean ones. Nyström landmarks stand for all training words, so scoring a word
-takes a fixed number of comparisons. A document is as toxic as its most
-toxic words.
+when letters are put in, left out or set apart. Nyström landmarks stand for all
+words, so scoring a word takes a fixed number of comparisons.
+
+Labelled documents are learnt from in two ways. The evidence of all different
+words of a document adds up, with weights fitted to whole documents: words that
+mean little alone can mark it together. A machine for single words learns those
+that set toxic documents apart, against words of clean ones: one clear insult
+is enough, however much else a document says.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corridor.llm.common import keeps_extra_columns, read_table, settled
+from corridor.llm.common import in_parts, keeps_extra_columns, read_table, settled
 
 DECAY = 0.5  # weight of each letter that a shared sequence spans
 SEQUENCE = 4  # letters of the longest shared sequence that counts; those one shorter count too
@@ -59,22 +62,22 @@ def subsequence_kernel(words: np.ndarray, others: np.ndarray, fill: int = 0) ->
     length = others.shape[2]
     apart = np.arange(length)[None, :] - np.arange(length)[:, None]
     # From a match at letter j of the other word to each later letter, decayed by the letters between.
-    onward = np.where(apart > 0, DECAY ** np.maximum(apart - 1, 0), 0).astype(np.float32) * DECAY
+    onward = np.where(apart > 0, DECAY ** np.maximum(apart - 1, 0), 0).astype(np.float32) * DECAY**2
     shape = (len(words), others.shape[1], length)
     # open[i]: sequences of i letters that end before letter j of the other word, decayed up to both ends.
-    open_ = [np.ones(shape, np.float32)] + [np.zeros(shape, np.float32) for _ in range(SEQUENCE - 1)]
-    total = np.zeros(shape[:2], np.float32)
+    open_ = [np.ones(1, np.float32)] + [np.zeros(shape, np.float32) for _ in range(SEQUENCE - 1)]
+    total = np.zeros(shape, np.float32)
     for p in range(words.shape[1]):
         letter = words[:, p][:, None, None]
         same = ((others == letter) & (letter != fill)).astype(np.float32)
         for i in range(SEQUENCE - 1, -1, -1):
-            met = same * open_[i]
+            met = same * open_[i] if i else same
             if i >= SEQUENCE - 2:
-                total += met.sum(2)
+                total += met
             if i < SEQUENCE - 1:
                 open_[i + 1] *= DECAY
-                open_[i + 1] += DECAY * (met @ onward)
-    return total
+                open_[i + 1] += (met.reshape(-1, length) @ onward).reshape(shape)
+    return total.sum(2)
 
 
 def similarity(words: list[str], landmarks: list[str], at_once: int = 256) -> np.ndarray:
@@ -117,17 +120,41 @@ class Machine:
     offset: float
     slope: float = 1.0  # from the highest decision value of a document to its log odds
     shift: float = 0.0
-
-    def decide(self, words: list[str]) -> np.ndarray:
-        parts = [p for w in words for p in word_parts(w)]
-        if not parts:
-            return np.zeros(0)
-        counts = np.fromiter((len(word_parts(w)) for w in words), np.int64, len(words))
-        values = similarity(parts, self.landmarks) @ self.weights + self.offset
-        return np.maximum.reduceat(values, np.cumsum(counts) - counts)
-
-    def probability(self, highest: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * highest + self.shift)))
+    evidence: np.ndarray | None = None  # weights of the powers of a word's similarities, which add up to a document's log odds
+    start: float = 0.0  # log odds of a document without words
+
+    def compare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Similarities of all parts of `words`, and where each word's parts begin."""
+        parts = [word_parts(w) for w in words]
+        counts = np.fromiter(map(len, parts), np.int64, len(words))
+        return similarity([p for w in parts for p in w], self.landmarks), np.cumsum(counts) - counts
+
+    def judge(self, words: list[str]) -> np.ndarray:
+        """Decision value and evidence of each word."""
+        if not words:
+            return np.zeros((0, 2))
+        found, first = self.compare(words)
+        highest = np.maximum.reduceat(found @ self.weights + self.offset, first)
+        # A few words at a time use the same memory again.
+        evidence = [powers(found[i : i + 512]) @ self.evidence for i in range(0, len(found), 512)]
+        return np.c_[highest, np.add.reduceat(np.concatenate(evidence), first)]
+
+
+def powers(similarities: np.ndarray) -> np.ndarray:
+    """Second and eighth powers: broad likeness and near equality. In double precision, as the eighth are very small."""
+    second = np.square(similarities, dtype=np.float64)
+    return np.concatenate([second, np.square(np.square(second))], axis=1)
+
+
+def logistic(x: np.ndarray, target: np.ndarray, ridge: float) -> np.ndarray:
+    """Weights of log odds, both labels with equal weight; the last column of `x` is the constant."""
+    weight = np.where(target, 0.5 / target.mean(), 0.5 / (1 - target.mean()))
+    line = np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+        slope = x.T @ (weight * (target - p)) - ridge * line
+        line += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(line)), slope)
+    return line
 
 
 def _newton(features: np.ndarray, target: np.ndarray, cost: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -160,9 +187,12 @@ def choose_landmarks(words: list[str], count: int, telling: set[str]) -> list[st
     return chosen
 
 
-def fit_words(toxic: dict[str, int], clean: dict[str, int], telling: set[str], landmarks: int = LANDMARKS) -> Machine:
-    """Support vector machine over the Nyström features of the given words, the most frequent first; numbers of documents are weights."""
-    chosen = choose_landmarks(list(toxic), landmarks * 3 // 4, telling)
+def fit_words(toxic: dict[str, int], clean: dict[str, int], telling: set[str], typical: list[str], landmarks: int = LANDMARKS) -> Machine:
+    """Support vector machine over the Nyström features of the given words, the most frequent first; numbers of documents are weights.
+
+    Landmarks are `typical` words of toxic documents, then toxic and clean ones.
+    """
+    chosen = choose_landmarks([*typical, *toxic], landmarks * 3 // 4, telling)
     chosen += choose_landmarks(list(clean), landmarks - len(chosen), telling)
     among = similarity(chosen, chosen).astype(np.float64)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
@@ -184,6 +214,11 @@ def fit_words(toxic: dict[str, int], clean: dict[str, int], telling: set[str], l
 
 
 def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], set[str]]:
+    """Toxic words, clean words and telling sequences of `learnt_words`."""
+    return learnt_words(labelled)[:3]
+
+
+def learnt_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], set[str], list[str]]:
     """Words that set toxic documents apart, and words of clean ones, from rows (text, toxic), with their numbers of documents; telling sequences.
 
     Each part of a long word counts as a word, as in scoring: without spaces
@@ -194,6 +229,7 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int],
     Shares of documents are compared, so a quoted insult or a wrong label does
     not make a word clean. Clean words with such a sequence are the hard cases
     and come first; the others are the most frequent ones.
+    Last come the typical words of toxic documents, with or without such a sequence.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +248,7 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int],
 
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
-        return {}, {}, set()
+        return {}, {}, set(), []
     counted = labelled.select("text", "toxic").mapInArrow(count, "word string, whole boolean, toxic long, clean long")
     counted = settled(counted.groupBy("word", "whole").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     more = F.log((F.col("toxic") / sizes[1] + 1e-9) / ((F.col("clean") + 0.5) / sizes[0]))
@@ -230,73 +266,102 @@ def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int],
         first = rows.orderBy(*order, F.desc(label), F.xxhash64("word")).limit(TRAINING_WORDS)
         return {r["word"]: r[label] for r in first.select("word", label).collect()}
 
-    return taken(words.where(insult), "toxic"), taken(words.where(~insult & (F.col("clean") > 0)), "clean", F.desc(holds)), set(telling)
+    typical = words.where((against_chance > EVIDENCE) & (more > 2)).orderBy(F.desc(F.col("toxic") * more), "word").limit(2000)
+    typical = [r["word"] for r in typical.select("word").collect()]
+    return taken(words.where(insult), "toxic"), taken(words.where(~insult & (F.col("clean") > 0)), "clean", F.desc(holds)), set(telling), typical
+
+
+def different_words(texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of all texts; then text and place among these words for each different word of a text, by text."""
+    words = split_words(texts)
+    coded = words.flatten().dictionary_encode()
+    kinds = len(coded.dictionary) or 1
+    held = np.unique(np.repeat(np.arange(len(texts)) * kinds, pc.list_value_length(words).to_numpy()) + coded.indices.to_numpy())
+    return coded.dictionary.to_pylist(), held // kinds, held % kinds
 
 
 class WordScores:
-    """Highest word decision of each text; a worker process remembers words for its next tasks."""
+    """Highest word decision and evidence of each text; a worker process remembers words for its next tasks."""
 
     def __init__(self, machine: Machine):
         self.machine = machine
-        self.known: dict[str, float] = {}
+        self.known: dict[str, complex] = {}  # decision value and evidence in one number
 
     @classmethod
     def of_worker(cls, machine: Machine) -> WordScores:
         kept = getattr(cls, "kept", None)
-        if kept is None or kept.machine.landmarks != machine.landmarks or (kept.machine.weights != machine.weights).any():
+        same = lambda a, b: a.landmarks == b.landmarks and (a.weights == b.weights).all() and (a.evidence == b.evidence).all()
+        if kept is None or not same(kept.machine, machine):
             kept = cls.kept = cls(machine)
         return kept
 
-    def highest(self, texts: pa.StringArray) -> np.ndarray:
+    def judge(self, texts: pa.StringArray) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        words = split_words(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct, text, word = different_words(texts)
         new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self.machine.decide(new).tolist()))
-        values = np.fromiter(map(self.known.__getitem__, distinct), np.float64, len(distinct))[coded.indices.to_numpy()]
-        counts = pc.list_value_length(words).to_numpy()
-        highest = np.full(len(texts), -2.0)  # a text without words
-        filled = counts > 0
-        if filled.any():
-            highest[filled] = np.maximum.reduceat(values, (np.cumsum(counts) - counts)[filled])
-        return highest
-
-
-def _highest(docs: DataFrame, machine: Machine) -> DataFrame:
-    """`docs` without text, with `highest`: the highest decision value among each text's words."""
+        self.known.update(zip(new, map(complex, *self.machine.judge(new).T.tolist())))
+        values = np.fromiter(map(self.known.__getitem__, distinct), np.complex128, len(distinct))[word]
+        found = np.tile([-2.0, self.machine.start], (len(texts), 1))  # a text without words
+        first = np.flatnonzero(np.diff(text, prepend=-1))
+        if len(first):
+            found[text[first], 0] = np.maximum.reduceat(values.real, first)
+            found[text[first], 1] += np.add.reduceat(values.imag, first)
+        return found
+
+
+def _judged(docs: DataFrame, machine: Machine) -> DataFrame:
+    """`docs` without text, with `highest`, the highest decision value among each text's words, and `evidence`, the log odds of all together."""
     rest = [c for c in docs.columns if c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores.of_worker(machine)
         for rows in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(sizes // CHARACTERS_AT_ONCE, prepend=0)).tolist()
-            parts = [scores.highest(rows["text"][a:b]) for a, b in zip([0, *cuts], [*cuts, len(rows)]) if b > a]
-            highest = pa.array(np.concatenate(parts) if parts else np.zeros(0))
-            yield pa.RecordBatch.from_arrays([*map(rows.column, rest), highest], names=[*rest, "highest"])
+            parts = [scores.judge(rows["text"][a:b]) for a, b in in_parts(rows["text"], CHARACTERS_AT_ONCE)]
+            found = np.concatenate([np.zeros((0, 2)), *parts])
+            yield pa.RecordBatch.from_arrays([*map(rows.column, rest), *map(pa.array, found.T.copy())], names=[*rest, "highest", "evidence"])
+
+    schema = docs.select(rest).withColumns({"highest": F.lit(0.0), "evidence": F.lit(0.0)}).schema
+    return docs.select(*rest, "text").mapInArrow(score, schema)
+
 
-    return docs.select(*rest, "text").mapInArrow(score, docs.select(rest).withColumn("highest", F.lit(0.0)).schema)
+def _evidence(sample: DataFrame, machine: Machine) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Label, highest word decision and summed powers of the similarities of all different words, for each row of `sample`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for a, b in in_parts(rows["text"], CHARACTERS_AT_ONCE):
+                distinct, text, word = different_words(rows["text"][a:b])
+                found = np.zeros((b - a, 1 + 2 * len(machine.landmarks)))
+                found[:, 0] = -2.0
+                if distinct:
+                    similar, parts = machine.compare(distinct)
+                    highest = np.maximum.reduceat(similar @ machine.weights + machine.offset, parts)
+                    sums, ends = np.add.reduceat(powers(similar), parts), np.searchsorted(text, np.arange(b - a + 1))
+                    for i in np.flatnonzero(np.diff(ends)):
+                        own = word[ends[i] : ends[i + 1]]
+                        found[i] = np.r_[highest[own].max(), sums[own].sum(0)]
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), found.shape[1]).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([rows["toxic"][a:b], lists], names=["toxic", "found"])
+
+    rows = sample.select("text", "toxic").mapInArrow(add_up, "toxic int, found array<double>").toPandas()
+    found = np.stack(rows["found"].to_list())
+    return rows["toxic"].to_numpy() == 1, found[:, 0], found[:, 1:]
 
 
 def fit_toxicity(labelled: DataFrame) -> Machine | None:
     """Train on all rows (text, toxic). None if a label is missing."""
     sample = settled(labelled.select("text", F.col("toxic").cast("int")))
-    toxic, clean, telling = training_words(sample)
+    toxic, clean, telling, typical = learnt_words(sample)
     if not toxic or not clean:
         return None
-    machine = fit_words(toxic, clean, telling)
-    seen = _highest(sample, machine).toPandas()
-    target = seen["toxic"].to_numpy() == 1
-    # Log odds by logistic regression on one value, both labels with equal weight.
-    x, weight = np.c_[seen["highest"], np.ones(len(seen))], np.where(target, 0.5 / target.mean(), 0.5 / (1 - target.mean()))
-    line = np.zeros(2)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        slope = x.T @ (weight * (target - p)) - 0.1 * line
-        line += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
-    machine.slope, machine.shift = map(float, line)
+    machine = fit_words(toxic, clean, telling, typical)
+    target, highest, sums = _evidence(sample, machine)
+    constant = np.ones(len(target))
+    machine.slope, machine.shift = map(float, logistic(np.c_[highest, constant], target, 0.1))
+    spread = sums.std(0) + 1e-9
+    *evidence, machine.start = map(float, logistic(np.c_[sums / spread, constant], target, 1.0))
+    machine.evidence = np.array(evidence) / spread
     return machine
 
 
@@ -310,13 +375,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
 def toxicity_scores(docs: DataFrame, machine: Machine | None) -> DataFrame:
     """`docs` without text, with score (0 to 1) and predicted (1 from THRESHOLD on).
 
-    Null and empty texts have the lowest score. Without a machine every score is 0.
+    A text is as toxic as all its words together, or as its most toxic word if
+    that one is an insult. Null and empty texts have no evidence either way.
+    Without a machine every score is 0.
     """
     if machine is None:
         scored = docs.drop("text").withColumn("score", F.lit(0.0))
     else:
-        odds = machine.slope * F.col("highest") + machine.shift
-        scored = _highest(docs, machine).withColumn("score", 1 / (1 + F.exp(-odds))).drop("highest")
+        insult = F.when(F.col("highest") > 0, machine.slope * F.col("highest") + machine.shift)
+        odds = F.greatest("evidence", insult)
+        scored = _judged(docs, machine).withColumn("score", 1 / (1 + F.exp(-odds))).drop("highest", "evidence")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

@@ -208,6 +208,16 @@ def test_insults_survive_a_wrong_label(spark):
     assert [r.predicted for r in found.orderBy("doc_id").collect()] == [1, 1, 0]
 
 
+def test_words_that_mark_a_document_together(spark):
+    marks = ["qovrendi", "qovrenka", "qovrenul", "qovrenost", "qovrenima", "qovrenter"]  # made up; clean documents have one, toxic ones most
+    pick = random.Random(5)
+    rows = [(i, f"{some_words(60, i)} {' '.join(pick.sample(marks, 5 if i % 4 == 0 else 1))} {'zorgluk' if i % 8 == 0 else ''}", int(i % 4 == 0)) for i in range(600)]
+    machine = toxicity.fit_toxicity(spark.createDataFrame([r[1:] for r in rows[:400]], "text string, toxic int"))
+    found = toxicity.toxicity_scores(spark.createDataFrame([r[:2] for r in rows[400:]], "doc_id long, text string"), machine).collect()
+    scores = [[r.score for r in found if (r.doc_id % 4 == 0) == toxic] for toxic in (False, True)]
+    assert np.mean([a < b for a in scores[0] for b in scores[1]]) > 0.95
+
+
 def test_insults_in_text_without_spaces(spark):
     def sentence(seed, insult):
         return some_words(12, seed).replace(" ", "") + insult + some_words(2, seed + 5000).replace(" ", "")
