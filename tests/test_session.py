@@ -37,6 +37,20 @@ def test_partitions_follow_the_input(spark, scratch_dir, monkeypatch):
         spark.conf.set(setting, before)
 
 
+def test_merged_partitions_stay_small(spark, scratch_dir):
+    before = spark.conf.get(session.MERGED_SIZE, None)
+    spark.range(1000).write.parquet(f"{scratch_dir}/rows")
+    try:
+        spark.conf.unset(session.MERGED_SIZE)
+        session.fit_partitions(spark, [f"{scratch_dir}/rows"])
+        assert spark.conf.get(session.MERGED_SIZE) == "16MB"
+        spark.conf.set(session.MERGED_SIZE, "5MB")
+        session.fit_partitions(spark, [f"{scratch_dir}/rows"])
+        assert spark.conf.get(session.MERGED_SIZE) == "5MB"
+    finally:
+        spark.conf.unset(session.MERGED_SIZE) if before is None else spark.conf.set(session.MERGED_SIZE, before)
+
+
 def test_stages_are_written_by_the_tasks_that_compute_them(spark, scratch_dir):
     before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
     rows = spark.range(0, 400, 1, 4).selectExpr("id", "cast(id % 2 + 2020 as int) AS year")
