@@ -213,6 +213,15 @@ def fit_words(toxic: dict[str, int], clean: dict[str, int], telling: set[str], t
     return Machine(chosen, (root @ weights[:-1]).astype(np.float32), float(weights[-1]))
 
 
+def without_forms(words: list[str]) -> list[str]:
+    """`words` without those that begin an earlier one or continue it."""
+    kept: list[str] = []
+    for word in words:
+        if not any(word.startswith(k) or k.startswith(word) for k in kept):
+            kept.append(word)
+    return kept
+
+
 def training_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], set[str]]:
     """Toxic words, clean words and telling sequences of `learnt_words`."""
     return learnt_words(labelled)[:3]
@@ -229,7 +238,9 @@ def learnt_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], s
     Shares of documents are compared, so a quoted insult or a wrong label does
     not make a word clean. Clean words with such a sequence are the hard cases
     and come first; the others are the most frequent ones.
-    Last come the typical words of toxic documents, with or without such a sequence.
+    Last come the typical words and stems of toxic documents, with or without
+    such a sequence. A stem begins several different words of a document: an
+    insult that is inflected or compounded has a word for every form, each rare.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,26 +250,28 @@ def learnt_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], s
             flat, ends = words.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.list_value_length(words).to_numpy())
             for part, toxic in zip(np.split(flat, ends[:-1]), rows["toxic"].to_pylist()):
                 distinct = {p for w in part.tolist() if len(w) >= SHORTEST_WORD for p in word_parts(w)}
-                seen[toxic].update({(w[i : i + GRAM], False) for w in distinct for i in range(len(w) - GRAM + 1)})
-                seen[toxic].update((w, True) for w in distinct)
+                seen[toxic].update({(w[i : i + GRAM], "letters") for w in distinct for i in range(len(w) - GRAM + 1)})
+                seen[toxic].update((w, "word") for w in distinct)
+                starts = Counter(w[:i] for w in distinct for i in range(GRAM, min(len(w), LANDMARK_LETTERS) + 1))
+                seen[toxic].update((s, "stem") for s, n in starts.items() if n > 1)
             found = list(seen[0].keys() | seen[1].keys())
-            columns = [[f for f, _ in found], [w for _, w in found], [seen[1][f] for f in found], [seen[0][f] for f in found]]
-            kinds = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["word", "whole", "toxic", "clean"])
+            columns = [[f for f, _ in found], [k for _, k in found], [seen[1][f] for f in found], [seen[0][f] for f in found]]
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), names=["word", "kind", "toxic", "clean"])
 
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return {}, {}, set(), []
-    counted = labelled.select("text", "toxic").mapInArrow(count, "word string, whole boolean, toxic long, clean long")
-    counted = settled(counted.groupBy("word", "whole").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counted = labelled.select("text", "toxic").mapInArrow(count, "word string, kind string, toxic long, clean long")
+    counted = settled(counted.groupBy("word", "kind").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     more = F.log((F.col("toxic") / sizes[1] + 1e-9) / ((F.col("clean") + 0.5) / sizes[0]))
     # Likelihood ratio against chance. Labels are often wrong, so rare words that only toxic documents have are many.
     seen, part = F.col("toxic") + F.col("clean"), sizes[1] / (sizes[0] + sizes[1])
     against_chance = 2 * (F.col("toxic") * F.log((F.col("toxic") + 1e-9) / (seen * part)) + F.col("clean") * F.log((F.col("clean") + 1e-9) / (seen * (1 - part))))
     frequent = (against_chance > EVIDENCE) & (more > 3) & (F.col("clean") / sizes[0] * 100 < F.col("toxic") / sizes[1])
-    telling = counted.where(~F.col("whole") & frequent)
+    telling = counted.where((F.col("kind") == "letters") & frequent)
     telling = [r["word"] for r in telling.orderBy(F.desc(F.col("toxic") * more), "word").limit(2000).collect()]
-    words = counted.where("whole")
+    words = counted.where("kind = 'word'")
     holds = F.col("word").rlike("|".join(telling)) if telling else F.lit(False)
     insult = (frequent & (holds | (F.length("word") <= GRAM))) | (holds & (F.col("clean") == 0))
 
@@ -266,8 +279,9 @@ def learnt_words(labelled: DataFrame) -> tuple[dict[str, int], dict[str, int], s
         first = rows.orderBy(*order, F.desc(label), F.xxhash64("word")).limit(TRAINING_WORDS)
         return {r["word"]: r[label] for r in first.select("word", label).collect()}
 
-    typical = words.where((against_chance > EVIDENCE) & (more > 2)).orderBy(F.desc(F.col("toxic") * more), "word").limit(2000)
-    typical = [r["word"] for r in typical.select("word").collect()]
+    typical = counted.where((F.col("kind") != "letters") & (against_chance > EVIDENCE) & (more > 2))
+    typical = typical.orderBy(F.desc(F.col("toxic") * more), F.desc(F.length("word")), "word").limit(2000)
+    typical = without_forms([r["word"] for r in typical.select("word").collect()])
     return taken(words.where(insult), "toxic"), taken(words.where(~insult & (F.col("clean") > 0)), "clean", F.desc(holds)), set(telling), typical
 
 

@@ -218,6 +218,17 @@ def test_words_that_mark_a_document_together(spark):
     assert np.mean([a < b for a in scores[0] for b in scores[1]]) > 0.95
 
 
+def test_insult_with_a_new_ending_each_time(spark):
+    pick = random.Random(7)
+    forms = lambda n: " ".join("qovren" + "".join(pick.choices("abcdefghijklmnop", k=5)) for _ in range(n))  # stands for an insult and its forms
+    rows = [(f"{some_words(60, i)} {forms(4 if i % 4 == 0 else i % 2)} {'zorgluk' if i % 8 == 0 else ''}", int(i % 4 == 0)) for i in range(600)]
+    labelled = spark.createDataFrame(rows[:400], "text string, toxic int")
+    assert toxicity.learnt_words(labelled)[3] == ["qovren", "zorgluk"]
+    tests = spark.createDataFrame([(i, rows[i][0]) for i in range(400, 600)], "doc_id long, text string")
+    found = toxicity.toxicity_scores(tests, toxicity.fit_toxicity(labelled)).collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in found) >= 190
+
+
 def test_insults_in_text_without_spaces(spark):
     def sentence(seed, insult):
         return some_words(12, seed).replace(" ", "") + insult + some_words(2, seed + 5000).replace(" ", "")
